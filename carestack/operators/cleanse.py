@@ -171,17 +171,21 @@ def cleanse_columns(df: DataFrame, spec: CleanseSpec | None = None,
     Strings are trimmed and a missing one becomes ``null_token``; instant
     and day columns become timestamps; split columns become part columns
     appended after the surviving columns; date and timestamp columns widen to
-    timestamps; numbers pass unchanged.
+    timestamps; numbers pass unchanged.  Internal columns (named ``__*``)
+    pass through untouched at the end.
     """
     df = lowercase_columns(df)
+    internal = [c for c in df.columns if c.startswith("__")]
     if spec is None:
-        spec = infer_cleanse_spec(df)
+        spec = infer_cleanse_spec(df.drop(*internal))
     strings = set(string_columns(df))
     iso, day, split = set(spec.iso_columns), set(spec.day_columns), set(spec.split_columns)
     kept, parts = [], []
     for f in df.schema.fields:
         c = f.name
         col = F.col(c)
+        if c in internal:
+            continue
         if c in strings:
             text = fill_and_trim_text(col, null_token)
             if c in iso:
@@ -197,7 +201,7 @@ def cleanse_columns(df: DataFrame, spec: CleanseSpec | None = None,
             kept.append(col.cast("timestamp").alias(c))
         else:
             kept.append(col)
-    return df.select(*kept, *parts)
+    return df.select(*kept, *parts, *[F.col(c) for c in internal])
 
 
 def add_lineage(df: DataFrame, source_file: str | Column, run_ts: datetime) -> DataFrame:
@@ -230,19 +234,23 @@ def cleanse_table(df: DataFrame, spec: TableSpec | CleanseSpec | None, source_fi
                   dedupe: bool = False, key_partitions: int | None = None) -> DataFrame:
     """Cleanse an export and stamp lineage and validity.
 
-    A source column named like an audit column is kept as ``source_<name>``.
-    With ``dedupe``, exact repeated rows collapse before keys are assigned.
-    A table spec with a surrogate key gets it as its first column, numbered
-    1..N by the declared order.
+    ``source_file`` is a path, or a column such as ``_metadata.file_path``
+    evaluated on the input rows.  A source column named like an audit column
+    is kept as ``source_<name>``.  With ``dedupe``, exact repeated rows
+    collapse before keys are assigned.  A table spec with a surrogate key
+    gets it as its first column, numbered 1..N by the declared order.
     """
     rules = spec.cleanse if isinstance(spec, TableSpec) else spec
-    out = cleanse_columns(_rename_audit_collisions(lowercase_columns(df)), rules, null_token)
+    lineage = F.lit(source_file) if isinstance(source_file, str) else source_file
+    staged = _rename_audit_collisions(lowercase_columns(df)).withColumn("__lineage", lineage)
+    out = cleanse_columns(staged, rules, null_token)
     if dedupe:
         out = out.dropDuplicates()
     if isinstance(spec, TableSpec) and spec.surrogate_key:
         out = number_rows(out, list(spec.surrogate_order), spec.surrogate_key,
                           partitions=key_partitions)
-    return add_validity(add_lineage(out, source_file, run_ts), run_ts)
+    out = add_lineage(out, F.col("__lineage"), run_ts).drop("__lineage")
+    return add_validity(out, run_ts)
 
 
 # ---------------------------------------------------------------------------

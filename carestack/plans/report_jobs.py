@@ -222,3 +222,27 @@ SELECT c.child_table, c.patient, c.encounter, e.patient AS encounter_patient
 FROM c JOIN e ON c.encounter = e.id
 WHERE c.patient IS DISTINCT FROM e.patient
 """
+
+
+def approx_distinct_patients_per_org(spark: SparkSession, root: str) -> DataFrame:
+    from carestack.operators.approx import approx_distinct_patients_per_org as run
+
+    return run(_t(spark, root, "encounters"))
+
+
+def approx_value_quantiles_by_code(spark: SparkSession, root: str) -> DataFrame:
+    from carestack.operators.approx import approx_value_quantiles_by_code as run
+
+    return run(_t(spark, root, "observations"))
+
+
+def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from carestack.operators.identity import patient_identity_clusters as run
+
+    return run(_t(spark, root, "patients"))
+
+
+def encounter_cost_model(spark: SparkSession, root: str) -> DataFrame:
+    from carestack.operators.model import encounter_cost_model as run
+
+    return run(_t(spark, root, "encounters"))

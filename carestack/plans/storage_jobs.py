@@ -18,3 +18,22 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def expired_snapshots(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
     return listing.expired_snapshots(read_table(spark, root, "file_listing"), keep=keep)
+
+
+def snapshot_write_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write patients and encounters as one new run under the shared work
+    folder; returns (run_id, table_name, rows)."""
+    from carestack.session import DEFAULT_RUN_TS, work_folder
+    from carestack.sources.snapshots import snapshot_write
+
+    tables = {n: read_table(spark, root, n) for n in ("patients", "encounters")}
+    return snapshot_write(spark, tables, work_folder(spark, "snapshots"), DEFAULT_RUN_TS)
+
+
+def table_sink_register_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Write providers to a Parquet path, register it, read it back by name."""
+    from carestack.session import work_folder
+    from carestack.sources.catalog import table_sink_register
+
+    path = work_folder(spark, "table-sink")
+    return table_sink_register(read_table(spark, root, "providers"), "carestack", "providers", path)
