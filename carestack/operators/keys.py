@@ -4,8 +4,14 @@
 Instead rows are range-partitioned on the order, sorted inside each
 partition, and numbered by their position; a table with one count per
 partition (its size is bounded by the partition count, not by the data)
-gives every partition its offset.  Two rows share a number only if they are
-equal in every ordering column, and then either order is acceptable.
+gives every partition its offset.  Rows equal in every ordering column may
+take their numbers in either order.
+
+Range bounds come from sampling, and two evaluations of the same plan may
+sample differently; so the range-sorted rows are checkpointed once to the
+shared checkpoint folder, and both the counting pass and the numbering pass
+read that one copy.  The checkpoint also cuts the lineage, so a lost
+executor does not recompute the sort.
 """
 
 from __future__ import annotations
@@ -15,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestack.session import checkpoint_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -26,7 +34,10 @@ def index_rows(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in their current partition order.
 
     Needs one extra pass to count rows per partition, and no shuffle of the
-    rows themselves.
+    rows themselves.  The input's partitioning must be fixed by a scan or an
+    explicit ``repartition``/``repartitionByRange``: a global ``orderBy``
+    may be dropped by the optimizer from the counting pass, so use
+    ``number_rows`` to number by an order.
     """
     tag = "__row_tag"
     tagged = df.withColumn(tag, F.monotonically_increasing_id())
@@ -48,6 +59,8 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str,
     except that ties between rows equal in all order columns may fall either
     way."""
     cols = _as_columns(order_by)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
     return index_rows(ordered, name, start=start)
