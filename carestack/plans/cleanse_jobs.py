@@ -127,3 +127,104 @@ def cleanse_loss_exports(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     return Q.cleanse_loss_report(raw_tables(
         spark, root, ("patients", "encounters", "observations", "procedures", "conditions")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, exports as views under their own names).
+# ---------------------------------------------------------------------------
+
+_SEP = r"'\s+[oOóÓ][rR]\s+'"
+_ISO_CELL = (r"CASE WHEN regexp_matches(trim({c}), '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}Z$') "
+             r"THEN try_strptime(trim({c}), '%Y-%m-%dT%H:%M:%SZ') END")
+_DAY_CELL = (r"CASE WHEN regexp_matches(trim({c}), '^\d{{4}}$') THEN try_strptime(trim({c}) || '-01-01', '%Y-%m-%d') "
+             r"WHEN regexp_matches(trim({c}), '^\d{{4}}-\d{{2}}$') THEN try_strptime(trim({c}) || '-01', '%Y-%m-%d') "
+             r"WHEN regexp_matches(trim({c}), '^\d{{4}}-\d{{2}}-\d{{2}}([ T].*)?$') THEN try_cast(trim({c}) AS TIMESTAMP) END")
+
+STRIP_COMMAS_SQL = """
+SELECT replace(id, ',', '') AS id, replace(start, ',', '') AS start, replace(stop, ',', '') AS stop,
+       replace(patient, ',', '') AS patient, replace(organization, ',', '') AS organization,
+       replace(provider, ',', '') AS provider, replace(payer, ',', '') AS payer,
+       replace(encounterclass, ',', '') AS encounterclass, replace(code, ',', '') AS code,
+       base_encounter_cost, total_claim_cost, payer_coverage,
+       replace(reasoncode, ',', '') AS reasoncode,
+       replace(reasondescription, ',', '') AS reasondescription,
+       replace(description, ',', '') AS description
+FROM encounters
+"""
+
+FILL_AND_TRIM_SQL = "SELECT " + ", ".join(
+    [f"coalesce(trim({c}), 'null') AS {c}" for c in (
+        "id", "birthdate", "deathdate", "ssn", "drivers", "passport", "prefix", "first", "middle",
+        "last", "suffix", "maiden", "marital", "race", "ethnicity", "gender", "birthplace",
+        "address", "city", "state", "county", "fips", "zip")]
+    + ["lat", "lon", "healthcare_expenses", "healthcare_coverage", "income"]) + " FROM patients"
+
+PARSE_ISO_TIMESTAMPS_SQL = f"""
+SELECT {_ISO_CELL.format(c='date')} AS date, patient, encounter, category, code, description,
+       value, units, type
+FROM observations
+"""
+
+PARSE_DATE_STRINGS_SQL = f"""
+SELECT {_DAY_CELL.format(c='start')} AS start, {_DAY_CELL.format(c='stop')} AS stop,
+       patient, encounter, system, code, description
+FROM conditions
+"""
+
+SPLIT_ALTERNATIVES_SQL = f"""
+SELECT start, stop, patient, encounter, system, code, base_cost, reasoncode,
+       trim(string_split_regex(reasondescription, {_SEP})[1]) AS reasondescription_part1,
+       trim(string_split_regex(reasondescription, {_SEP})[2]) AS reasondescription_part2,
+       trim(string_split_regex(description, {_SEP})[1]) AS description_part1,
+       trim(string_split_regex(description, {_SEP})[2]) AS description_part2
+FROM procedures
+"""
+
+STANDARDIZE_TYPES_SQL = rf"""
+SELECT {_ISO_CELL.format(c='date')} AS date, patient, encounter, category, code, description,
+       CASE WHEN regexp_matches(trim(value), '^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$')
+            THEN CAST(trim(value) AS DOUBLE) END AS value,
+       units, type
+FROM observations
+"""
+
+DEDUPE_RECORDS_SQL = """
+SELECT DISTINCT trim(date) AS date, trim(patient) AS patient, trim(encounter) AS encounter,
+       trim(category) AS category, trim(code) AS code, trim(description) AS description,
+       trim(value) AS value, trim(units) AS units, trim(type) AS type
+FROM observations
+"""
+
+DROP_REDUNDANT_COLUMNS_SQL = """
+SELECT id, birthdate, deathdate, ssn, prefix, first, middle, last, suffix, maiden, marital, race,
+       ethnicity, gender, birthplace, address, city, state, county, fips, zip, lat, lon,
+       healthcare_expenses, healthcare_coverage, income
+FROM patients
+"""
+
+_REFS = [("observations", "patient", "patients"), ("observations", "encounter", "encounters"),
+         ("procedures", "patient", "patients"), ("procedures", "encounter", "encounters"),
+         ("conditions", "patient", "patients"), ("conditions", "encounter", "encounters"),
+         ("encounters", "patient", "patients"), ("encounters", "provider", "providers"),
+         ("encounters", "organization", "organizations"), ("encounters", "payer", "payers"),
+         ("providers", "organization", "organizations")]
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS child_table, '{col}' AS child_column, '{p}' AS parent_table,
+       count({col}) AS rows_checked,
+       count(*) FILTER (WHERE {col} IS NOT NULL AND trim({col}) NOT IN
+                        (SELECT trim(id) FROM {p} WHERE id IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT {col}) FILTER (WHERE {col} IS NOT NULL AND trim({col}) NOT IN
+                        (SELECT trim(id) FROM {p} WHERE id IS NOT NULL)) AS orphan_keys
+FROM {c}""" for c, col, p in _REFS)
+
+_KEYED = {"patients": "id", "encounters": "id", "organizations": "id", "providers": "id",
+          "payers": "id"}
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows,
+       {f"(SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {t}) GROUP BY id HAVING count(*) > 1))"
+        if t in _KEYED else "CAST(NULL AS BIGINT)"} AS conflicting_keys
+FROM {t}""" for t in RAW_EXPORTS)

@@ -69,3 +69,47 @@ def history_change_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     return scd2.scd2_integrity_check(patient_history(spark, root), PATIENT_KEY)
+
+
+# Reference SQL (DuckDB dialect) over the stored ``patient_history``.
+
+CURRENT_PATIENT_VERSIONS_SQL = "SELECT * FROM patient_history WHERE is_current"
+
+POINT_IN_TIME_PATIENTS_SQL = """
+SELECT * FROM patient_history
+WHERE effective_date <= TIMESTAMPTZ '2025-10-01 00:00:00+00'
+  AND TIMESTAMPTZ '2025-10-01 00:00:00+00' < end_date
+"""
+
+HISTORY_CHANGE_COUNTS_SQL = """
+WITH t AS (SELECT effective_date AS change_time FROM patient_history WHERE effective_date IS NOT NULL
+           UNION
+           SELECT end_date FROM patient_history
+           WHERE end_date IS NOT NULL AND end_date <> TIMESTAMPTZ '2300-01-01 00:00:00+00')
+SELECT change_time,
+       (SELECT count(*) FROM patient_history h WHERE h.effective_date = t.change_time) AS opened,
+       (SELECT count(*) FROM patient_history h WHERE h.end_date = t.change_time) AS closed,
+       (SELECT count(*) FROM patient_history h
+        WHERE h.effective_date = t.change_time AND h.is_current) AS current_opened
+FROM t
+"""
+
+SCD2_INTEGRITY_CHECK_SQL = """
+WITH h AS (SELECT row_number() OVER () AS rid, * FROM patient_history),
+     per_id AS (SELECT id, count(*) FILTER (WHERE is_current) AS cur,
+                       max(effective_date) AS latest FROM h GROUP BY id)
+SELECT
+  (SELECT count(DISTINCT id) FROM h) AS ids,
+  (SELECT count(*) FROM h) AS versions,
+  (SELECT count(*) FROM h WHERE is_current) AS current_rows,
+  (SELECT count(*) FROM per_id WHERE cur = 0) AS ids_without_current,
+  (SELECT count(*) FROM per_id WHERE cur > 1) AS ids_with_many_current,
+  (SELECT count(*) FROM h a JOIN h b ON a.id = b.id AND a.rid < b.rid
+     AND a.effective_date < b.end_date AND b.effective_date < a.end_date) AS overlapping_pairs,
+  (SELECT count(*) FROM h JOIN per_id p USING (id)
+     WHERE h.effective_date IS DISTINCT FROM p.latest
+       AND NOT EXISTS (SELECT 1 FROM h g WHERE g.id = h.id AND g.effective_date = h.end_date)) AS gaps,
+  (SELECT count(*) FROM h
+     WHERE (is_current AND end_date IS DISTINCT FROM TIMESTAMPTZ '2300-01-01 00:00:00+00')
+        OR (NOT is_current AND end_date = TIMESTAMPTZ '2300-01-01 00:00:00+00')) AS bad_current
+"""

@@ -37,3 +37,49 @@ def table_sink_register_providers(spark: SparkSession, root: str) -> DataFrame:
 
     path = work_folder(spark, "table-sink")
     return table_sink_register(read_table(spark, root, "providers"), "carestack", "providers", path)
+
+
+# Reference SQL (DuckDB dialect) over the ``file_listing`` inventory.
+
+_RUN_FILES = r"""
+(SELECT path, size,
+        regexp_replace(regexp_extract(path, '^(.*)/(cleaning_stage_1|cleaning_stage_2)/+([^/]+)/(.+)$', 1), '/+$', '') AS root,
+        regexp_extract(path, '^(.*)/(cleaning_stage_1|cleaning_stage_2)/+([^/]+)/(.+)$', 2) AS zone,
+        regexp_extract(path, '^(.*)/(cleaning_stage_1|cleaning_stage_2)/+([^/]+)/(.+)$', 3) AS run_id,
+        regexp_extract(path, '^(.*)/(cleaning_stage_1|cleaning_stage_2)/+([^/]+)/(.+)$', 4) AS rest
+ FROM file_listing
+ WHERE regexp_matches(path, '^(.*)/(cleaning_stage_1|cleaning_stage_2)/+(\d{8}_\d{6})/(.+)$'))
+"""
+_RUNS = f"""
+(SELECT root, zone, run_id, bool_or(rest = 'RUN_COMPLETE') AS complete,
+        count(DISTINCT CASE WHEN contains(rest, '/') THEN split_part(rest, '/', 1) END) AS tables,
+        sum(size) AS bytes
+ FROM {_RUN_FILES} GROUP BY root, zone, run_id)
+"""
+
+CSV_MANIFEST_SQL = r"""
+SELECT split_part(path, '/resource_folder/', 1) AS root, path,
+       lower(regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.csv$', '')) AS table_name,
+       size AS size_bytes
+FROM file_listing
+WHERE contains(path, '/resource_folder/') AND regexp_extract(path, '([^/]*)$', 1) LIKE '%.csv'
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT root, zone, max(run_id) AS run_id,
+       arg_max(tables, run_id) AS tables, arg_max(bytes, run_id) AS bytes
+FROM {_RUNS} WHERE complete GROUP BY root, zone
+"""
+
+EXPIRED_SNAPSHOTS_SQL = f"""
+WITH r AS {_RUNS},
+     c AS (SELECT *, row_number() OVER (PARTITION BY root, zone ORDER BY run_id DESC) AS rk
+           FROM r WHERE complete),
+     newest AS (SELECT root, zone, run_id AS newest FROM c WHERE rk = 1),
+     expired AS (SELECT root, zone, run_id FROM c WHERE rk > 2
+                 UNION ALL
+                 SELECT r.root, r.zone, r.run_id FROM r JOIN newest USING (root, zone)
+                 WHERE NOT r.complete AND r.run_id < newest.newest)
+SELECT f.root, f.zone, f.run_id, f.path, f.size AS size_bytes
+FROM {_RUN_FILES} f JOIN expired USING (root, zone, run_id)
+"""
