@@ -117,24 +117,29 @@ def readmissions_30_day(encounters: DataFrame) -> DataFrame:
         iso_instant(F.col("stop")).alias("e"),
         (F.lower(trim_spaces(F.col("encounterclass"))) == F.lit("inpatient")).alias("inpatient"))
     inpatient = enc.where(F.col("inpatient") & F.col("s").isNotNull())
+    # Each stay gives an admission event and, when discharged, a discharge
+    # event: one scan, one stream.
+    admission = F.struct(F.col("s").alias("__t"), F.lit(1).alias("__kind"))
+    discharge = F.when(F.col("e").isNotNull(),
+                       F.struct(F.col("e").alias("__t"), F.lit(0).alias("__kind")))
+    events = inpatient.select("patient", "id", F.inline(F.filter(
+        F.array(admission, discharge), lambda x: x.isNotNull())))
     cand = F.struct(F.col("__t").alias("start"), F.col("id").alias("id"))
-    admissions = inpatient.select("patient", "id", F.col("s").alias("__t"),
-                                  F.lit(1).alias("__kind"))
-    discharges = inpatient.where(F.col("e").isNotNull()).select(
-        "patient", "id", F.col("e").alias("__t"), F.lit(0).alias("__kind"))
-    stream = admissions.unionByName(discharges).withColumn(
-        "__cand", F.when(F.col("__kind") == 1, cand))
+    stream = events.withColumn("__cand", F.when(F.col("__kind") == 1, cand))
     order = Window.partitionBy("patient").orderBy("__t", "__kind", "id")
     ahead = F.min("__cand").over(order.rowsBetween(0, Window.unboundedFollowing))
     after_self = F.min("__cand").over(order.rowsBetween(1, Window.unboundedFollowing))
-    scanned = stream.select("patient", "id", "__kind", ahead.alias("__first"),
+    scanned = stream.select("patient", "id", "__kind", "__t", ahead.alias("__first"),
                             after_self.alias("__next"))
-    probe = scanned.where(F.col("__kind") == 0).select("patient", "id", "__first")
-    own = scanned.where(F.col("__kind") == 1).select(F.col("id").alias("__own_id"), "__next")
-    j = probe.join(own, probe["id"] == own["__own_id"], "left")
-    chosen = F.when(F.col("__first.id") == F.col("id"), F.col("__next")).otherwise(F.col("__first"))
-    stays = inpatient.where(F.col("e").isNotNull()).select(F.col("id").alias("__aid"), "e")
-    j = j.select("patient", "id", chosen.alias("__b")).join(stays, F.col("id") == F.col("__aid"))
+    # The admission after A's own admission row, seen from A's discharge row;
+    # (patient, id) is clustered by the patient partitioning, so no shuffle.
+    own = Window.partitionBy("patient", "id")
+    own_next = F.max(F.when(F.col("__kind") == 1, F.col("__next"))).over(own)
+    probe = scanned.select("patient", "id", "__t", "__first", own_next.alias("__own_next"),
+                           "__kind").where(F.col("__kind") == 0)
+    chosen = F.when(F.col("__first.id") == F.col("id"), F.col("__own_next")).otherwise(
+        F.col("__first"))
+    j = probe.select("patient", "id", F.col("__t").alias("e"), chosen.alias("__b"))
     within = F.col("__b").isNotNull() & (F.col("__b.start") <= F.col("e") + F.expr("INTERVAL 30 DAYS"))
     hours = F.floor((F.unix_seconds(F.col("__b.start")) - F.unix_seconds(F.col("e"))) / 3600)
     return j.select(F.col("id").alias("encounter_id"), "patient",

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,5 +63,12 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
-    return index_rows(ordered, name, start=start)
+    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # Keep the sorted rows while the checkpoint writes them, so the sort is
+    # not computed a second time for the write.
+    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stable = ordered.checkpoint(eager=True)
+    finally:
+        ordered.unpersist()
+    return index_rows(stable, name, start=start)
