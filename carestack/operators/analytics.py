@@ -2,9 +2,9 @@
 
 Every report reads whole tables.  Aggregations are partial (map-side) before
 their shuffle, so a hot organization, provider or code is pre-aggregated
-instead of landing in one task.  Exact medians work on (group, value, count)
-triples, whose size is bounded by the distinct values of a group, not by its
-rows.
+instead of landing in one task.  Sequence questions per patient (episodes,
+readmissions) and exact medians use running sums over range partitions
+(``carestack.operators.prefix``) instead of windows partitioned by the key.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from carestack.functions.numeric import decimal_number
 from carestack.functions.temporal import iso_instant
 from carestack.functions.text import trim_spaces
 from carestack.operators.joins import broadcast_if_small
+from carestack.operators.prefix import prefix_sum
 
 
 def one_row_per_id(df: DataFrame, key: str = "id") -> DataFrame:
@@ -108,42 +109,41 @@ def readmissions_30_day(encounters: DataFrame) -> DataFrame:
     admission B of the same patient, B other than A, with the least
     (start, id) in [A.stop, A.stop + 30 days].
 
-    An as-of lookup by a per-patient scan: discharges and admissions are
-    merged into one time-ordered stream, and each discharge takes the
-    smallest admission at or after it.  No pairs of stays are formed.
+    An as-of lookup by ranks: admissions and discharges are put in one
+    (patient, time) order, every admission gets its rank in that order, and
+    a discharge followed by r admissions looks up ranks r+1 (and r+2, when
+    r+1 is its own admission) by an equi-join.  No pairs of stays are formed
+    and no patient is handled by a single task.
     """
     enc = one_row_per_id(encounters).select(
         "id", "patient", iso_instant(F.col("start")).alias("s"),
         iso_instant(F.col("stop")).alias("e"),
         (F.lower(trim_spaces(F.col("encounterclass"))) == F.lit("inpatient")).alias("inpatient"))
     inpatient = enc.where(F.col("inpatient") & F.col("s").isNotNull())
-    # Each stay gives an admission event and, when discharged, a discharge
-    # event: one scan, one stream.
     admission = F.struct(F.col("s").alias("__t"), F.lit(1).alias("__kind"))
     discharge = F.when(F.col("e").isNotNull(),
                        F.struct(F.col("e").alias("__t"), F.lit(0).alias("__kind")))
     events = inpatient.select("patient", "id", F.inline(F.filter(
         F.array(admission, discharge), lambda x: x.isNotNull())))
-    cand = F.struct(F.col("__t").alias("start"), F.col("id").alias("id"))
-    stream = events.withColumn("__cand", F.when(F.col("__kind") == 1, cand))
-    order = Window.partitionBy("patient").orderBy("__t", "__kind", "id")
-    ahead = F.min("__cand").over(order.rowsBetween(0, Window.unboundedFollowing))
-    after_self = F.min("__cand").over(order.rowsBetween(1, Window.unboundedFollowing))
-    scanned = stream.select("patient", "id", "__kind", "__t", ahead.alias("__first"),
-                            after_self.alias("__next"))
-    # The admission after A's own admission row, seen from A's discharge row;
-    # (patient, id) is clustered by the patient partitioning, so no shuffle.
-    own = Window.partitionBy("patient", "id")
-    own_next = F.max(F.when(F.col("__kind") == 1, F.col("__next"))).over(own)
-    probe = scanned.select("patient", "id", "__t", "__first", own_next.alias("__own_next"),
-                           "__kind").where(F.col("__kind") == 0)
-    chosen = F.when(F.col("__first.id") == F.col("id"), F.col("__own_next")).otherwise(
-        F.col("__first"))
-    j = probe.select("patient", "id", F.col("__t").alias("e"), chosen.alias("__b"))
-    within = F.col("__b").isNotNull() & (F.col("__b.start") <= F.col("e") + F.expr("INTERVAL 30 DAYS"))
-    hours = F.floor((F.unix_seconds(F.col("__b.start")) - F.unix_seconds(F.col("e"))) / 3600)
+    ranked = prefix_sum(events, ["patient", "__t", "__kind", "id"], "__kind", "__rank")
+    adm = ranked.where(F.col("__kind") == 1).select(
+        "__rank", F.col("patient").alias("__bp"), F.col("id").alias("__bid"),
+        F.col("__t").alias("__bs"))
+    dis = ranked.where(F.col("__kind") == 0).select("patient", "id", F.col("__t").alias("e"),
+                                                    "__rank")
+    first = adm.select(*[F.col(c).alias(f"{c}1") for c in adm.columns])
+    second = adm.select(*[F.col(c).alias(f"{c}2") for c in adm.columns])
+    j = (dis.join(first, F.col("__rank1") == F.col("__rank") + 1, "left")
+         .join(second, F.col("__rank2") == F.col("__rank") + 2, "left"))
+    use_first = (F.col("__bp1") == F.col("patient")) & (F.col("__bid1") != F.col("id"))
+    use_second = ((F.col("__bid1") == F.col("id")) & (F.col("__bp2") == F.col("patient")))
+    b_id = F.when(use_first, F.col("__bid1")).when(use_second, F.col("__bid2"))
+    b_start = F.when(use_first, F.col("__bs1")).when(use_second, F.col("__bs2"))
+    j = j.select("patient", "id", "e", b_id.alias("__b"), b_start.alias("__bs"))
+    within = F.col("__b").isNotNull() & (F.col("__bs") <= F.col("e") + F.expr("INTERVAL 30 DAYS"))
+    hours = F.floor((F.unix_seconds(F.col("__bs")) - F.unix_seconds(F.col("e"))) / 3600)
     return j.select(F.col("id").alias("encounter_id"), "patient",
-                    F.when(within, F.col("__b.id")).alias("readmission_id"),
+                    F.when(within, F.col("__b")).alias("readmission_id"),
                     F.when(within, hours).cast("bigint").alias("hours_to_readmission"))
 
 
@@ -175,17 +175,23 @@ def top_codes_per_category(observations: DataFrame, top: int = 5) -> DataFrame:
 
 def exact_median_by(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values
-    for an even count), from pre-aggregated (key, value, count) triples."""
-    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("__c"))
-    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(key)
-    cum = counts.select(key, value, F.sum("__c").over(running).alias("__cum"),
-                        F.sum("__c").over(whole).alias("__n"))
+    for an even count).
+
+    Rows collapse to (key, value, count) first; a running count over the
+    (key, value) order then locates the middle positions of every key, so a
+    key with many values spans many tasks.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(
+        F.count(F.lit(1)).alias("__c"))
+    cum = prefix_sum(counts, [key, value], "__c", "__cum")
+    per_key = cum.groupBy(key).agg(F.min(F.col("__cum") - F.col("__c")).alias("__base"),
+                                   F.sum("__c").alias("__n"))
+    located = cum.join(per_key, key).withColumn("__pos", F.col("__cum") - F.col("__base"))
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.floor(F.col("__n") / 2) + 1
-    return cum.groupBy(key).agg(
-        ((F.min(F.when(F.col("__cum") >= lo, F.col(value)))
-          + F.min(F.when(F.col("__cum") >= hi, F.col(value)))) / 2).alias(name))
+    return located.groupBy(key).agg(
+        ((F.min(F.when(F.col("__pos") >= lo, F.col(value)))
+          + F.min(F.when(F.col("__pos") >= hi, F.col(value)))) / 2).alias(name))
 
 
 def observation_value_outliers(observations: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -213,23 +219,41 @@ def encounter_cost_by_class_year(encounters: DataFrame) -> DataFrame:
 def encounter_episodes(encounters: DataFrame, gap_hours: int = 24) -> DataFrame:
     """Care episodes: per patient in (start, id) order, an encounter opens a
     new episode when it starts more than ``gap_hours`` after the greatest
-    stop (a missing stop counts as the start) of the episode so far."""
+    stop (a missing stop counts as the start) of the episode so far.
+
+    Each encounter covers [start, stop + gap]; an encounter opens an episode
+    exactly when no earlier encounter's cover is still open at its start.
+    Open covers are counted by a running sum of +1/-1 events in
+    (patient, time) order, and episodes are numbered by a running count of
+    openings; both run across range partitions, so a patient with very many
+    encounters is split over many tasks.
+    """
     enc = one_row_per_id(encounters).select(
         "id", "patient", iso_instant(F.col("start")).alias("s"),
         iso_instant(F.col("stop")).alias("e"))
     enc = enc.where(F.col("s").isNotNull()).withColumn("e", F.coalesce("e", "s"))
-    order = Window.partitionBy("patient").orderBy("s", "id")
-    reach = F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.make_dt_interval(F.lit(0), F.lit(gap_hours))
-    flagged = enc.withColumn("__new", F.when(reach.isNull() | (F.col("s") > reach + gap), 1)
-                             .otherwise(0))
-    numbered = flagged.withColumn(
-        "episode_no", F.sum("__new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("patient", "episode_no").agg(
+    cover_end = F.col("e") + F.make_dt_interval(F.lit(0), F.lit(gap_hours))
+    covers = F.col("__x") >= F.col("s")
+    enc = enc.withColumn("__x", cover_end)
+    opening = F.struct(F.col("s").alias("__t"), F.lit(0).alias("__kind"),
+                       F.when(covers, 1).otherwise(0).alias("__delta"))
+    closing = F.when(covers, F.struct(F.col("__x").alias("__t"), F.lit(1).alias("__kind"),
+                                      F.lit(-1).alias("__delta")))
+    events = enc.select("patient", "id", "s", "e", F.inline(F.filter(
+        F.array(opening, closing), lambda x: x.isNotNull())))
+    swept = prefix_sum(events, ["patient", "__t", "__kind", "id"], "__delta", "__open",
+                       inclusive=False)
+    starts = swept.where(F.col("__kind") == 0).select(
+        "patient", "id", "s", "e", F.when(F.col("__open") == 0, 1).otherwise(0).alias("__new"))
+    counted = prefix_sum(starts, ["patient", "s", "id"], "__new", "__episode")
+    episodes = counted.groupBy("patient", "__episode").agg(
         F.min("s").alias("first_start"), F.max("e").alias("last_stop"),
-        F.count(F.lit(1)).alias("encounters")).select(
-        "patient", F.col("episode_no").cast("int").alias("episode_no"), "first_start",
-        "last_stop", F.col("encounters").cast("bigint").alias("encounters"))
+        F.count(F.lit(1)).alias("encounters"))
+    first = episodes.groupBy("patient").agg(F.min("__episode").alias("__first"))
+    j = episodes.join(first, "patient")
+    return j.select("patient", (F.col("__episode") - F.col("__first") + 1).cast("int")
+                    .alias("episode_no"), "first_start", "last_stop",
+                    F.col("encounters").cast("bigint").alias("encounters"))
 
 
 def provider_encounter_reconciliation(providers: DataFrame, encounters: DataFrame) -> DataFrame:

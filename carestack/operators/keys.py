@@ -63,7 +63,10 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # A random last key lets a long run of rows equal in every order column
+    # spread over several partitions; such rows may be numbered in any order.
+    spread = [*cols, F.rand(17)]
+    ordered = df.repartitionByRange(n, *spread).sortWithinPartitions(*spread)
     # Keep the sorted rows while the checkpoint writes them, so the sort is
     # not computed a second time for the write.
     ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)

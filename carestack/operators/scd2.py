@@ -15,11 +15,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestack.functions.temporal import END_OF_TIME, ts_literal
+from carestack.operators.prefix import prefix_sum
 from carestack.tables import AUDIT_COLUMNS
 
 
@@ -205,8 +206,11 @@ def history_change_counts(history: DataFrame) -> DataFrame:
 def scd2_integrity_check(history: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """One row of health counts for a history.
 
-    Overlaps are counted by a sweep over interval starts and ends per key,
-    never by pairing a key's versions with each other.
+    Overlaps are counted by a sweep over interval starts and ends in
+    (key, time) order: a running sum of +1 at each start and -1 at each end
+    gives, at every start, the versions of that key still open.  Versions
+    are never paired with each other, and the sweep runs across range
+    partitions, so a key with very many versions is not one task.
     """
     keys = list(keys)
     open_end = ts_literal(END_OF_TIME)
@@ -229,9 +233,8 @@ def scd2_integrity_check(history: DataFrame, keys: Sequence[str] = ("id",)) -> D
                           F.lit(1).alias("__delta")).unionByName(
         valid.select(*keys, F.col("end_date").alias("__t"), F.lit(0).alias("__kind"),
                      F.lit(-1).alias("__delta")))
-    w = Window.partitionBy(*keys).orderBy("__t", "__kind").rowsBetween(
-        Window.unboundedPreceding, -1)
-    active = events.withColumn("__active", F.coalesce(F.sum("__delta").over(w), F.lit(0)))
+    active = prefix_sum(events, [*keys, "__t", "__kind"], "__delta", "__active",
+                        inclusive=False)
     overlaps = active.where(F.col("__kind") == 1).agg(
         F.coalesce(F.sum("__active"), F.lit(0)).cast("bigint").alias("overlapping_pairs"))
 
