@@ -228,3 +228,71 @@ DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
        {f"(SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {t}) GROUP BY id HAVING count(*) > 1))"
         if t in _KEYED else "CAST(NULL AS BIGINT)"} AS conflicting_keys
 FROM {t}""" for t in RAW_EXPORTS)
+
+
+def cleanse_sql(table: str, source_file: str = "{source_file}", strip: bool = False) -> str:
+    """Reference SQL of a table's cleanse at the default run time, with the
+    lineage text as given (a ``{source_file}`` placeholder by default)."""
+    spec = TABLES[table]
+    rules = spec.cleanse
+    types = dict(part.strip().split(" ") for part in spec.raw_schema.split(","))
+
+    def text(c: str) -> str:
+        raw = f"replace({c}, ',', '')" if strip else c
+        return f"coalesce(trim({raw}), 'null')"
+
+    kept, parts = [], []
+    for c in spec.columns:
+        if types[c] != "string":
+            kept.append(c)
+        elif c in rules.iso_columns:
+            kept.append(f"{_ISO_CELL.format(c=text(c))} AS {c}")
+        elif c in rules.day_columns:
+            kept.append(f"{_DAY_CELL.format(c=text(c))} AS {c}")
+        elif c in rules.split_columns:
+            parts += [f"trim(string_split_regex({text(c)}, {_SEP})[1]) AS {c}_part1",
+                      f"trim(string_split_regex({text(c)}, {_SEP})[2]) AS {c}_part2"]
+        else:
+            kept.append(f"{text(c)} AS {c}")
+    body = ", ".join(kept + parts)
+    stamp = ("'" + source_file.replace("'", "''") + "' AS source_file, "
+             "TIMESTAMP '2026-01-01 00:00:00' AS ingestion_time, "
+             "TIMESTAMP '2026-01-01 00:00:00' AS effective_date, "
+             "TIMESTAMP '2300-01-01 00:00:00' AS end_date, true AS is_current")
+    if spec.surrogate_key:
+        order = ", ".join(f"{c} NULLS FIRST" for c in spec.surrogate_order)
+        return (f"SELECT row_number() OVER (ORDER BY {order}) AS {spec.surrogate_key}, *, {stamp} "
+                f"FROM (SELECT {body} FROM {table})")
+    return f"SELECT {body}, {stamp} FROM {table}"
+
+
+_PROFILE_TYPES = {t: dict(part.strip().split(" ") for part in TABLES[t].raw_schema.split(","))
+                  for t in RAW_EXPORTS}
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS data_type, count(*) AS rows,
+       count(*) - count({c}) AS nulls,
+       {f"count(*) FILTER (WHERE regexp_matches({c}, '^[ \\t\\r\\n]*$'))" if ty == "string" else "0"}
+           AS blanks,
+       count(DISTINCT {c}) AS distinct_values
+FROM {t}""" for t in RAW_EXPORTS for c, ty in _PROFILE_TYPES[t].items())
+
+PATTERN_PROFILE_SQL = "\nUNION ALL\n".join(
+    rf"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+       coalesce(bool_or(regexp_matches(trim({c}), '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}Z')), false)
+           AS has_iso_timestamp,
+       coalesce(bool_or(regexp_matches(trim({c}), '^\d{{4}}-\d{{2}}-\d{{2}}$')), false) AS has_date,
+       coalesce(bool_or(regexp_matches(trim({c}), {_SEP})), false) AS has_separator
+FROM {t}""" for t in RAW_EXPORTS for c, ty in _PROFILE_TYPES[t].items() if ty == "string")
+
+_LOSS_COLUMNS = [(t, c, rule) for t in ("patients", "encounters", "observations", "procedures",
+                                        "conditions")
+                 for c in TABLES[t].columns
+                 for rule in ([_ISO_CELL] if c in TABLES[t].cleanse.iso_columns else
+                              [_DAY_CELL] if c in TABLES[t].cleanse.day_columns else [])]
+
+CLEANSE_LOSS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count({c}) AS raw_values,
+       count({rule.format(c=f"coalesce(trim({c}), 'null')")}) AS parsed,
+       count({c}) - count({rule.format(c=f"coalesce(trim({c}), 'null')")}) AS lost
+FROM {t}""" for t, c, rule in _LOSS_COLUMNS)

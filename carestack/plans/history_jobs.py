@@ -113,3 +113,45 @@ SELECT
      WHERE (is_current AND end_date IS DISTINCT FROM TIMESTAMPTZ '2300-01-01 00:00:00+00')
         OR (NOT is_current AND end_date = TIMESTAMPTZ '2300-01-01 00:00:00+00')) AS bad_current
 """
+
+
+def _batch_sql(source_file: str) -> str:
+    from carestack.plans.cleanse_jobs import cleanse_sql
+
+    return f"(SELECT DISTINCT * FROM ({cleanse_sql('patients', source_file, strip=True)}))"
+
+
+_PATIENT_BUSINESS = ("id", "birthdate", "deathdate", "ssn", "drivers", "passport", "prefix",
+                     "first", "middle", "last", "suffix", "maiden", "marital", "race",
+                     "ethnicity", "gender", "birthplace", "address", "city", "state", "county",
+                     "fips", "zip", "lat", "lon", "healthcare_expenses", "healthcare_coverage",
+                     "income")
+_TIMESTAMPS = ("birthdate", "deathdate")
+
+
+def _as_text(side: str, c: str) -> str:
+    value = f"CAST({side}.{c} AS TIMESTAMP)" if c in _TIMESTAMPS else f"{side}.{c}"
+    return f"coalesce(CAST({value} AS VARCHAR), '')"
+
+
+_DIFFERS = " OR ".join(f"{_as_text('b', c)} <> {_as_text('h', c)}" for c in _PATIENT_BUSINESS)
+
+
+def scd2_patients_sql(source_file: str = "{source_file}") -> dict[str, str]:
+    """Reference SQL of the merge family at the default run time."""
+    b = _batch_sql(source_file)
+    cur = "(SELECT * FROM patient_history WHERE is_current)"
+    changed = (f"SELECT b.* FROM {b} b LEFT JOIN {cur} h ON h.id = b.id "
+               f"WHERE h.id IS NULL OR {_DIFFERS}")
+    changed_ids = f"(SELECT b.id FROM {b} b LEFT JOIN {cur} h ON h.id = b.id WHERE h.id IS NULL OR {_DIFFERS})"
+    cols = ", ".join(f"h.{c}" for c in _PATIENT_BUSINESS)
+    expired = (f"SELECT {cols}, h.source_file, h.ingestion_time, h.effective_date, "
+               f"TIMESTAMPTZ '2026-01-01 00:00:00+00' AS end_date, false AS is_current "
+               f"FROM {cur} h WHERE h.id IN {changed_ids}")
+    unchanged = f"SELECT h.* FROM {cur} h WHERE h.id NOT IN {changed_ids}"
+    closed = "SELECT * FROM patient_history WHERE NOT is_current"
+    merge = (f"{closed} UNION ALL {unchanged} UNION ALL {expired} UNION ALL "
+             f"SELECT * FROM ({changed})")
+    return {"scd2_changed_patients": changed, "scd2_expired_patients": expired,
+            "scd2_unchanged_patients": unchanged, "scd2_merge_patients": merge,
+            "scd2_initial_load_patients": f"SELECT * FROM {b}"}
