@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carestack.operators.cleanse import strip_commas
+from carestack.plans.concurrency import run_side_by_side
 from carestack.sources import storage
 from carestack.sources.csv import csv_sink, raw_csv_scan
 from carestack.sources.snapshots import RunExistsError, is_complete, mark_complete, run_folder, \
@@ -38,19 +39,19 @@ def ingest_raw_exports(spark: SparkSession, source_root: str, target_root: str,
     files = discover_csv_files(spark, source_root)
     base = {p: posixpath.basename(p)[: -len(".csv")] for p in files}
     clashes = {b for b, n in Counter(base.values()).items() if n > 1}
-    statuses = []
-    for path in files:
+    def ingest_one(path: str) -> tuple[str, int, str]:
         name = base[path]
         if name in clashes:
-            statuses.append((name, 0, "failed"))
-            continue
+            return name, 0, "failed"
         try:
             df = strip_commas(raw_csv_scan(spark, path, multi_line=multi_line))
             if not df.columns:
                 raise ValueError(f"{path} has no header")
-            rows = write_counted(df, lambda d, n=name: csv_sink(d, f"{run_path}/{n}"))
-            statuses.append((name, rows, "ok"))
+            rows = write_counted(df, lambda d: csv_sink(d, f"{run_path}/{name}"))
+            return name, rows, "ok"
         except Exception:
-            statuses.append((name, 0, "failed"))
+            return name, 0, "failed"
+
+    statuses = run_side_by_side(files, ingest_one)
     mark_complete(spark, run_path)
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
