@@ -255,3 +255,27 @@ def scd2_integrity_check(history: DataFrame, keys: Sequence[str] = ("id",)) -> D
     names = ("ids", "versions", "current_rows", "ids_without_current", "ids_with_many_current",
              "overlapping_pairs", "gaps", "bad_current")
     return parts.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in names])
+
+
+def changed_columns(history: DataFrame, batch: DataFrame, keys: Sequence[str],
+                    compare: Sequence[str] | None = None) -> DataFrame:
+    """Column-level change log of a merge: one row per key and business
+    column whose batch value differs from the current stored version
+    (compared as text, NULL equal to ''), with both values as text.  Keys
+    new to the history are not listed; their whole row is new."""
+    cur = history.where(F.col("is_current"))
+    cols = [c for c in (compare or business_columns(batch)) if c in cur.columns and c not in keys]
+    old = cur.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
+                     *[F.col(c).cast("string").alias(f"__old_{c}") for c in cols])
+    new = batch.select(*keys, *[F.col(c).cast("string").alias(f"__new_{c}") for c in cols])
+    cond = None
+    for k in keys:
+        c = new[k] == old[f"__k_{k}"]
+        cond = c if cond is None else cond & c
+    j = new.join(old, cond, "inner")
+    items = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"__old_{c}").alias("stored_value"),
+                 F.col(f"__new_{c}").alias("new_value")) for c in cols])
+    differs = F.filter(items, lambda x: F.coalesce(x["stored_value"], F.lit(""))
+                       != F.coalesce(x["new_value"], F.lit("")))
+    return j.select(*keys, F.inline(differs))

@@ -155,3 +155,27 @@ def scd2_patients_sql(source_file: str = "{source_file}") -> dict[str, str]:
     return {"scd2_changed_patients": changed, "scd2_expired_patients": expired,
             "scd2_unchanged_patients": unchanged, "scd2_merge_patients": merge,
             "scd2_initial_load_patients": f"SELECT * FROM {b}"}
+
+
+def patient_change_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Which attributes of which patients the new export changes."""
+    return scd2.changed_columns(patient_history(spark, root), patient_batch(spark, root),
+                                PATIENT_KEY)
+
+
+def patient_change_columns_sql(source_file: str = "{source_file}") -> str:
+    """Reference SQL of the column-level change log."""
+    b = _batch_sql(source_file)
+    cur = "(SELECT * FROM patient_history WHERE is_current)"
+    parts = []
+    for c in _PATIENT_BUSINESS:
+        if c == "id":
+            continue
+        new = f"CAST(CAST(b.{c} AS TIMESTAMP) AS VARCHAR)" if c in _TIMESTAMPS \
+            else f"CAST(b.{c} AS VARCHAR)"
+        old = f"CAST(CAST(h.{c} AS TIMESTAMP) AS VARCHAR)" if c in _TIMESTAMPS \
+            else f"CAST(h.{c} AS VARCHAR)"
+        parts.append(f"SELECT b.id, '{c}' AS column_name, {old} AS stored_value, "
+                     f"{new} AS new_value FROM {b} b JOIN {cur} h ON h.id = b.id "
+                     f"WHERE {_as_text('b', c)} <> {_as_text('h', c)}")
+    return "\nUNION ALL\n".join(parts)

@@ -44,3 +44,10 @@ def test_history_merge_matches_reference_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     sql = H.scd2_patients_sql(table_path(root, "patients"))[name]
     assert_same(getattr(H, name)(spark, root), duck(root), sql, name)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_change_columns_match_reference_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    sql = H.patient_change_columns_sql(table_path(root, "patients"))
+    assert_same(H.patient_change_columns(spark, root), duck(root), sql, "change columns")
