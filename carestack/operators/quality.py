@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from carestack.functions.temporal import iso_instant, loose_timestamp
 from carestack.functions.text import fill_and_trim_text, trim_spaces
 from carestack.operators.cleanse import pattern_profile
-from carestack.operators.joins import broadcast_if_small
 from carestack.tables import TABLES
 
 # Blank text: empty, or only spaces, tabs and line breaks.
@@ -158,7 +157,3 @@ def cleanse_loss_report(tables: dict[str, DataFrame]) -> DataFrame:
 def pattern_profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all([pattern_profile(df).select(F.lit(n).alias("table_name"), "*")
                        for n, df in tables.items()])
-
-
-__all__ = ["REFERENCES", "null_profile", "duplicate_row_report", "orphan_references",
-           "cleanse_loss_report", "pattern_profile_tables", "broadcast_if_small"]

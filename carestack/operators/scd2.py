@@ -28,19 +28,11 @@ class BatchKeyError(ValueError):
     """A batch has a NULL key or two different rows for one key."""
 
 
-def business_columns(df: DataFrame, keys: Sequence[str] = ()) -> list[str]:
+def business_columns(df: DataFrame) -> list[str]:
     """Columns compared between versions: everything but lineage and validity."""
     return [c for c in df.columns if c not in AUDIT_COLUMNS]
 
 
-def _key_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k] == right[k]
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def check_batch_keys(batch: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``BatchKeyError`` when a key is NULL or one key carries two
     different rows.  ``batch`` must already be free of exact repeats."""

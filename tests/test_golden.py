@@ -6,7 +6,6 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from carestack.functions.temporal import run_id_for
 from carestack.operators import star
