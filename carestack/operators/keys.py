@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,11 +66,6 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str,
     # spread over several partitions; such rows may be numbered in any order.
     spread = [*cols, F.rand(17)]
     ordered = df.repartitionByRange(n, *spread).sortWithinPartitions(*spread)
-    # Keep the sorted rows while the checkpoint writes them, so the sort is
-    # not computed a second time for the write.
-    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stable = ordered.checkpoint(eager=True)
-    finally:
-        ordered.unpersist()
+    # Writing the checkpoint re-reads the shuffle output, not the input.
+    stable = ordered.checkpoint(eager=True)
     return index_rows(stable, name, start=start)
