@@ -44,7 +44,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     ``vertices`` has column ``id``; ``edges`` has ``src, dst`` in both
     directions.  Each round every vertex takes the smallest label among
-    itself and its neighbours; it stops when no label changes.
+    itself and its neighbours, then jumps to its label's label (labels are
+    always ids of the same component, so this only shortens chains).  A
+    chain of n records settles in about log2(n) rounds instead of n.  It
+    stops when no label changes.
     """
     checkpoint_root(vertices.sparkSession)
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
@@ -52,9 +55,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         offered = edges.join(labels, edges["dst"] == labels["id"]).select(
             F.col("src").alias("id"), F.col("label").alias("__offer"))
         best = offered.groupBy("id").agg(F.min("__offer").alias("__best"))
-        nxt = labels.join(best, "id", "left").select(
+        hooked = labels.join(best, "id", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("__best"), F.col("label")))
-            .alias("label"), (F.col("__best") < F.col("label")).alias("__moved")).checkpoint()
+            .alias("label"), F.col("label").alias("__before"))
+        parent = hooked.select(F.col("id").alias("__pid"), F.col("label").alias("__plabel"))
+        jumped = hooked.join(parent, hooked["label"] == parent["__pid"], "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("__plabel"), F.col("label")))
+            .alias("label"), "__before")
+        nxt = jumped.withColumn("__moved", F.col("label") < F.col("__before")).checkpoint()
         moved = nxt.where(F.col("__moved")).limit(1).count()
         labels = nxt.select("id", "label")
         if moved == 0:

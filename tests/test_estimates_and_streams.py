@@ -119,3 +119,19 @@ def test_hourly_stream_equals_batch_counts(spark, odd):
     want = d.groupBy("code", F.date_trunc("hour", "d").alias("window_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.count_distinct("patient").alias("patients"))
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_identity_clusters_follow_a_long_chain(spark):
+    # Made-up identity numbers: record i shares an ssn with i+1 (even i) or a
+    # passport with i+1 (odd i), making one chain of 300 records.
+    n = 300
+    rows = []
+    for i in range(n):
+        ssn = f"S{i // 2 * 2:04d}" if i % 2 == 0 else f"S{(i - 1):04d}"
+        passport = f"P{(i - 1) // 2 * 2 + 1:04d}" if i % 2 == 0 and i > 0 else f"P{i:04d}"
+        rows.append((f"r{i:04d}", ssn, None, passport))
+    df = spark.createDataFrame(rows, "id string, ssn string, drivers string, passport string")
+    want = _brute_clusters(rows)
+    got = {r.id: (r.cluster_id, r.cluster_size) for r in patient_identity_clusters(df).collect()}
+    assert got == want
+    assert set(got.values()) == {("r0000", n)}
