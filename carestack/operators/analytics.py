@@ -267,13 +267,23 @@ def provider_encounter_reconciliation(providers: DataFrame, encounters: DataFram
 
 
 def encounter_patient_mismatch(children: dict[str, DataFrame], encounters: DataFrame) -> DataFrame:
-    """Child rows whose patient differs from their encounter's patient."""
+    """Child rows whose patient differs from their encounter's patient.
+
+    Child rows are first collapsed to (table, patient, encounter, rows), so
+    an encounter with very many child rows is one row in the join; each
+    mismatch is then expanded back to one output row per child row.
+    """
     enc = one_row_per_id(encounters).select(F.col("id").alias("__eid"),
                                             F.col("patient").alias("encounter_patient"))
     rows = None
     for name, df in children.items():
         part = df.select(F.lit(name).alias("child_table"), "patient", "encounter")
         rows = part if rows is None else rows.unionByName(part)
-    j = rows.where(F.col("encounter").isNotNull()).join(enc, F.col("encounter") == F.col("__eid"))
-    return j.where(~F.col("patient").eqNullSafe(F.col("encounter_patient"))).select(
-        "child_table", "patient", "encounter", "encounter_patient")
+    counted = (rows.where(F.col("encounter").isNotNull())
+               .groupBy("child_table", "patient", "encounter")
+               .agg(F.count(F.lit(1)).alias("__rows")))
+    j = counted.join(enc, F.col("encounter") == F.col("__eid"))
+    mismatched = j.where(~F.col("patient").eqNullSafe(F.col("encounter_patient")))
+    return mismatched.select("child_table", "patient", "encounter", "encounter_patient",
+                             F.explode(F.array_repeat(F.lit(1), F.col("__rows").cast("int")))
+                             .alias("__copy")).drop("__copy")
