@@ -198,3 +198,20 @@ def test_snapshot_folders(spark):
     with pytest.raises(RunExistsError):
         snapshot_write(spark, tables, f"{root}/w", T2)
     assert spark.read.parquet(f"{root}/w/{run_id_for(T2)}/t").count() == 2
+
+
+def test_ingest_reports_and_skips_failing_files(spark):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    _write(f"{root}/raw/good.csv", "a,b\n1,\"x, y\"\n2,z\n")
+    _write(f"{root}/raw/empty.csv", "")
+    _write(f"{root}/raw/dup.csv", "a\n1\n")
+    _write(f"{root}/raw/nested/dup.csv", "a\n2\n")
+    _write(f"{root}/raw/nested/upper.CSV", "a\n3\n")
+    _write(f"{root}/raw/notes.txt", "not an export\n")
+    status = ingest_raw_exports(spark, f"{root}/raw", f"{root}/stage1", T2).collect()
+    assert sorted(tuple(r) for r in status) == [
+        ("dup", 0, "failed"), ("dup", 0, "failed"), ("empty", 0, "failed"), ("good", 2, "ok")]
+    run = f"{root}/stage1/{run_id_for(T2)}"
+    assert os.path.exists(f"{run}/RUN_COMPLETE")
+    rows = spark.read.option("header", True).csv(f"{run}/good").orderBy("a").collect()
+    assert [tuple(r) for r in rows] == [("1", "x y"), ("2", "z")]
