@@ -31,13 +31,20 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 
 def start_hourly_counts(spark: SparkSession, observations_path: str, schema: T.StructType,
                         changelog_path: str, checkpoint: str,
-                        available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+                        available_now: bool = True, max_files: int | None = None,
+                        allowed_lateness: str | None = None) -> StreamingQuery:
+    """Start the counting stream.  Without ``allowed_lateness`` every late
+    reading still counts and the state keeps every key; with it (for
+    example ``"7 days"``) hours older than the watermark are finalised and
+    dropped from the state, and readings later than that are not counted."""
     ensure_utc(spark)
     use_disk_backed_state(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     obs = reader.parquet(observations_path).withColumn("__d", iso_instant(F.col("date")))
+    if allowed_lateness:
+        obs = obs.withWatermark("__d", allowed_lateness)
     keyed = obs.where(F.col("__d").isNotNull()).groupBy(
         "code", F.window("__d", "1 hour").start.alias("window_start"), "patient").agg(
         F.count(F.lit(1)).alias("readings"))
