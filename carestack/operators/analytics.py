@@ -287,3 +287,23 @@ def encounter_patient_mismatch(children: dict[str, DataFrame], encounters: DataF
     return mismatched.select("child_table", "patient", "encounter", "encounter_patient",
                              F.explode(F.array_repeat(F.lit(1), F.col("__rows").cast("int")))
                              .alias("__copy")).drop("__copy")
+
+
+def length_of_stay_by_class(encounters: DataFrame) -> DataFrame:
+    """Per encounter class (trimmed, lower-case): encounters with a known
+    start and a stop not before it, and their mean, exact median and
+    longest stay in hours."""
+    enc = one_row_per_id(encounters).select(
+        F.lower(trim_spaces(F.col("encounterclass"))).alias("encounterclass"),
+        iso_instant(F.col("start")).alias("s"), iso_instant(F.col("stop")).alias("e"))
+    stays = enc.where(F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("e") >= F.col("s")))
+    stays = stays.withColumn(
+        "hours", (F.unix_seconds(F.col("e")) - F.unix_seconds(F.col("s"))) / 3600.0)
+    agg = stays.groupBy("encounterclass").agg(
+        F.count(F.lit(1)).alias("encounters"), F.avg("hours").alias("mean_hours"),
+        F.max("hours").alias("max_hours"))
+    med = exact_median_by(stays, "encounterclass", "hours", "median_hours")
+    j = agg.join(med, agg["encounterclass"].eqNullSafe(med["encounterclass"])).drop(
+        med["encounterclass"])
+    return j.select("encounterclass", F.col("encounters").cast("bigint").alias("encounters"),
+                    "mean_hours", "median_hours", "max_hours")

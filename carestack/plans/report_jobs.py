@@ -246,3 +246,19 @@ def encounter_cost_model(spark: SparkSession, root: str) -> DataFrame:
     from carestack.operators.model import encounter_cost_model as run
 
     return run(_t(spark, root, "encounters"))
+
+
+def length_of_stay_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return A.length_of_stay_by_class(_t(spark, root, "encounters"))
+
+
+LENGTH_OF_STAY_BY_CLASS_SQL = f"""
+SELECT encounterclass, count(*) AS encounters, avg(h) AS mean_hours, median(h) AS median_hours,
+       max(h) AS max_hours
+FROM (SELECT lower(trim(encounterclass)) AS encounterclass,
+             (epoch({_ISO.format(c='stop')}) - epoch({_ISO.format(c='start')})) / 3600.0 AS h
+      FROM {_ENC_ONE_PER_ID}
+      WHERE {_ISO.format(c='start')} IS NOT NULL AND {_ISO.format(c='stop')} IS NOT NULL
+        AND {_ISO.format(c='stop')} >= {_ISO.format(c='start')})
+GROUP BY encounterclass
+"""
