@@ -215,3 +215,16 @@ def test_ingest_reports_and_skips_failing_files(spark):
     assert os.path.exists(f"{run}/RUN_COMPLETE")
     rows = spark.read.option("header", True).csv(f"{run}/good").orderBy("a").collect()
     assert [tuple(r) for r in rows] == [("1", "x y"), ("2", "z")]
+
+
+@pytest.mark.parametrize("table", ["encounters", "observations", "procedures", "conditions",
+                                   "patients", "providers"])
+def test_profiled_rules_agree_with_declared_rules(spark, sf001, table):
+    from carestack.operators.cleanse import infer_cleanse_spec
+    from carestack.tables import TABLES, read_table
+
+    declared = TABLES[table].cleanse
+    inferred = infer_cleanse_spec(read_table(spark, sf001, table))
+    assert set(inferred.iso_columns) == set(declared.iso_columns)
+    assert set(inferred.day_columns) == set(declared.day_columns)
+    assert set(inferred.split_columns) == set(declared.split_columns)
