@@ -48,3 +48,13 @@ def test_fact_matches_reference_sql(spark, request, folder):
 def test_drop_redundant_columns_keeps_remaining_columns(spark, sf001):
     got = C.drop_redundant_patient_columns(spark, sf001)
     assert_same(got, duck(sf001), C.DROP_REDUNDANT_COLUMNS_SQL, "drop_redundant_columns")
+
+
+@pytest.mark.parametrize("job,sql", CASES[:3], ids=[j.__name__ for j, _ in CASES[:3]])
+def test_listing_jobs_at_the_larger_scale(spark, job, sql):
+    import os
+
+    from tests.conftest import data_dir
+
+    root = os.path.join(data_dir(), "sf0.1")
+    assert_same(job(spark, root), duck(root), sql, job.__name__)
