@@ -98,3 +98,24 @@ def test_dense_numbers_split_a_run_of_identical_rows(spark):
     parts = got.rdd.glom().map(len).collect()
     assert sorted(r.n for r in got.collect()) == list(range(1, 3002))
     assert max(parts) < 3000
+
+
+@pytest.mark.parametrize("partitions", ["2", "7"])
+def test_exact_median_of_a_hot_code(spark, partitions):
+    import statistics
+
+    from carestack.operators.analytics import exact_median_by
+
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        rows = [("hot", float((i * 37) % 1001) / 10) for i in range(4001)]
+        rows += [("even", v) for v in (1.0, 2.0, 2.0, 9.0)] + [("one", 5.5), ("one", None)]
+        df = spark.createDataFrame(rows, "code string, v double")
+        got = {r.code: r.m for r in exact_median_by(df, "code", "v", "m").collect()}
+        want = {}
+        for code in {c for c, _ in rows}:
+            vals = [v for c, v in rows if c == code and v is not None]
+            want[code] = statistics.median(vals)
+        assert got == pytest.approx(want)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
