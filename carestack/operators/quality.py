@@ -7,7 +7,7 @@ table's width.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,26 +43,42 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _as_key(f: T.StructField) -> Column:
+    """Text that is equal exactly when the values are equal (0.0 and -0.0
+    are one value, as in a distinct count)."""
+    c = F.col(f.name)
+    if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+    return c.cast("string")
+
+
 def null_profile_table(name: str, df: DataFrame) -> DataFrame:
-    """Per column: type, rows, NULLs, blank strings and exact distinct values."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        blank = (F.count_if(c.rlike(_BLANK)) if isinstance(f.dataType, T.StringType)
-                 else F.lit(0))
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), blank.alias(f"b{i}"),
-                 F.count_distinct(c).alias(f"d{i}")]
-    row = df.agg(*aggs)
-    items = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"),
-                 F.lit(f.dataType.simpleString()).alias("data_type"),
-                 F.col(f"n{i}").cast("bigint").alias("nulls"),
-                 F.col(f"b{i}").cast("bigint").alias("blanks"),
-                 F.col(f"d{i}").cast("bigint").alias("distinct_values"))
-        for i, f in enumerate(df.schema.fields)])
-    long = row.select(F.col("rows").cast("bigint").alias("rows"), F.inline(items))
-    return long.select(F.lit(name).alias("table_name"), "column_name", "data_type", "rows",
-                       "nulls", "blanks", "distinct_values")
+    """Per column: type, rows, NULLs, blank strings and exact distinct values.
+
+    Each row is unpivoted to (column, value) pairs and counted per pair in
+    one aggregation (map-side partial counts first), so every column's
+    distinct values come from a single shuffle of narrow rows.
+    """
+    fields = df.schema.fields
+    pairs = F.array(*[F.struct(F.lit(i).alias("__i"), _as_key(f).alias("__v"))
+                      for i, f in enumerate(fields)])
+    counted = (df.select(F.inline(pairs)).groupBy("__i", "__v")
+               .agg(F.count(F.lit(1)).alias("__n")))
+    strings = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]
+    is_string = F.col("__i").isin(strings) if strings else F.lit(False)
+    per_column = counted.groupBy("__i").agg(
+        F.sum("__n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("__v").isNull(), F.col("__n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(is_string & F.col("__v").rlike(_BLANK), F.col("__n"))),
+                   F.lit(0)).alias("blanks"),
+        F.count("__v").alias("distinct_values"))
+    meta = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "__i int, column_name string, data_type string")
+    j = F.broadcast(meta).join(per_column, "__i", "left")
+    return j.select(F.lit(name).alias("table_name"), "column_name", "data_type",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("rows", "nulls", "blanks", "distinct_values")])
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
