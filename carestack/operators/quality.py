@@ -86,28 +86,28 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_row_report_table(name: str, df: DataFrame, key: str | None) -> DataFrame:
-    """rows, distinct rows, repeats and keys carried by two or more distinct rows."""
+    """rows, distinct rows, repeats and keys carried by two or more distinct
+    rows, in one chain: distinct rows with their copy counts, then (for a
+    keyed table) per key, then totals."""
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    summary = distinct.agg(F.sum("__copies").cast("bigint").alias("rows"),
-                           F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
     if key:
-        conflicts = (distinct.groupBy(key).agg(F.count(F.lit(1)).alias("__versions"))
-                     .agg(F.count_if(F.col("__versions") > 1).cast("bigint")
-                          .alias("conflicting_keys")))
+        per_key = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("__versions"),
+                                            F.sum("__copies").alias("__copies"))
+        totals = per_key.agg(F.sum("__copies").alias("rows"),
+                             F.sum("__versions").alias("distinct_rows"),
+                             F.count_if(F.col("__versions") > 1).alias("conflicting_keys"))
     else:
-        conflicts = df.sparkSession.range(1).select(
-            F.lit(None).cast("bigint").alias("conflicting_keys"))
-    both = summary.unionByName(conflicts, allowMissingColumns=True).agg(
-        F.max("rows").alias("rows"), F.max("distinct_rows").alias("distinct_rows"),
-        F.max("conflicting_keys").alias("conflicting_keys"))
+        totals = distinct.agg(F.sum("__copies").alias("rows"),
+                              F.count(F.lit(1)).alias("distinct_rows"),
+                              F.lit(None).alias("conflicting_keys"))
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     distinct_rows = F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("bigint")
     conflicting = (F.coalesce(F.col("conflicting_keys"), F.lit(0)) if key
                    else F.lit(None)).cast("bigint")
-    return both.select(F.lit(name).alias("table_name"), rows.alias("rows"),
-                       distinct_rows.alias("distinct_rows"),
-                       (rows - distinct_rows).alias("repeated_rows"),
-                       conflicting.alias("conflicting_keys"))
+    return totals.select(F.lit(name).alias("table_name"), rows.alias("rows"),
+                         distinct_rows.alias("distinct_rows"),
+                         (rows - distinct_rows).alias("repeated_rows"),
+                         conflicting.alias("conflicting_keys"))
 
 
 def duplicate_row_report(tables: dict[str, DataFrame], keys: dict[str, str | None]) -> DataFrame:
