@@ -114,33 +114,42 @@ def duplicate_row_report(tables: dict[str, DataFrame], keys: dict[str, str | Non
     return _union_all([duplicate_row_report_table(n, df, keys.get(n)) for n, df in tables.items()])
 
 
-def orphan_reference(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """rows_checked, orphan_rows and orphan_keys for one reference.
-
-    Child values are first collapsed to (value, rows), so a hot value costs
-    one row in the join with the parent ids.
-    """
-    values = (child.where(F.col(column).isNotNull())
-          .groupBy(F.col(column).alias("__v")).agg(F.count(F.lit(1)).alias("__rows"))
-          .withColumn("__t", trim_spaces(F.col("__v"))))
-    ids = parent.select(trim_spaces(F.col("id")).alias("__id")).where(
-        F.col("__id").isNotNull()).distinct()
-    j = values.join(ids, values["__t"] == ids["__id"], "left")
-    orphan = F.col("__id").isNull()
-    return j.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("rows_checked"),
-                 F.coalesce(F.sum(F.when(orphan, F.col("__rows"))), F.lit(0)).cast("bigint")
-                 .alias("orphan_rows"),
-                 F.count_if(orphan).cast("bigint").alias("orphan_keys"))
-
-
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
-    frames = []
+    """All references at once: each child table is scanned once and its
+    reference columns unpivoted to (column, value) pairs that collapse to
+    (value, rows); each parent table's trimmed ids are read once; one join
+    matches every reference."""
+    spark = next(iter(tables.values())).sparkSession
+    by_child: dict[str, list[tuple[str, str]]] = {}
     for child, column, parent in REFERENCES:
-        stats = orphan_reference(tables[child], column, tables[parent])
-        frames.append(stats.select(F.lit(child).alias("child_table"),
-                                   F.lit(column).alias("child_column"),
-                                   F.lit(parent).alias("parent_table"), "*"))
-    return _union_all(frames)
+        by_child.setdefault(child, []).append((column, parent))
+    values = _union_all([
+        tables[child].select(F.inline(F.array(*[
+            F.struct(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+                     F.lit(parent).alias("parent_table"), F.col(column).alias("__v"))
+            for column, parent in refs])))
+        for child, refs in by_child.items()])
+    values = (values.where(F.col("__v").isNotNull())
+              .groupBy("child_table", "child_column", "parent_table", "__v")
+              .agg(F.count(F.lit(1)).alias("__rows"))
+              .withColumn("__t", trim_spaces(F.col("__v"))))
+    parents = _union_all([
+        tables[p].select(F.lit(p).alias("__parent"), trim_spaces(F.col("id")).alias("__id"))
+        for p in sorted({parent for _, _, parent in REFERENCES})])
+    parents = parents.where(F.col("__id").isNotNull()).distinct()
+    j = values.join(parents, (values["parent_table"] == parents["__parent"])
+                    & (values["__t"] == parents["__id"]), "left")
+    orphan = F.col("__id").isNull()
+    stats = j.groupBy("child_table", "child_column", "parent_table").agg(
+        F.sum("__rows").alias("rows_checked"),
+        F.sum(F.when(orphan, F.col("__rows"))).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"))
+    refs = spark.createDataFrame(REFERENCES, "child_table string, child_column string, "
+                                             "parent_table string")
+    out = refs.join(stats, ["child_table", "child_column", "parent_table"], "left")
+    return out.select("child_table", "child_column", "parent_table",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                        for c in ("rows_checked", "orphan_rows", "orphan_keys")])
 
 
 def cleanse_loss_report(tables: dict[str, DataFrame]) -> DataFrame:
