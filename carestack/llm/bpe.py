@@ -1,21 +1,17 @@
 """Byte-level BPE encoding and decoding by a pair occurrence index.
 
-The distinct pieces of many texts are encoded side by side.  An index maps
-every pair of neighbouring tokens, by the rank of its merge, to all the
-positions where it stands.  The ranks in use are taken in ascending order;
-each merge is applied at all of its positions, and the lists of the pairs that
-arise next to them are updated.  A merge only makes pairs of higher
-rank, so one ascending sweep is enough.
+The distinct pieces of many texts are encoded side by side.  An index holds, for
+every position in them, the merge rank of the pair of tokens that stands there.
+Ranks are applied in ascending order: pieces don't touch each other, so each
+sweep takes the lowest active rank of every piece at once, merges its pair at
+all the positions where it stands, and updates the index beside them.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
-from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -35,6 +31,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 WIDE_GAP = re.compile(r"\s\s")
 # Words and pieces that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+NO_MERGE = 1 << 40
 
 
 def byte_letters() -> dict[str, int]:
@@ -61,52 +58,52 @@ class PairIndexEncoder:
                 self.tokens[i] = bytes(letters[c] for c in token)
         for token, i in self.special.items():
             self.tokens[i] = token.encode()
-        self.of_byte = [0] * 256
+        self.of_byte = np.zeros(256, np.int64)
         for letter, byte in letters.items():
             self.of_byte[byte] = vocab[letter]
-        self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]
-        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self.merges)}
+        pairs = np.array([(vocab[a] << 32) | vocab[b] for a, b in merges], np.int64)
+        self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        self.by_pair = np.argsort(pairs)
+        self.pairs = pairs[self.by_pair]
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
+    def _ranks(self, token: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Merge ranks of the pairs that start at some positions; NO_MERGE where none joins them."""
+        end = np.minimum(at + 1, len(token) - 1)
+        pair = (token[at] << 32) | token[end]
+        found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        joins = (self.pairs[found] == pair) & (piece[at] == piece[end]) & (end > at)
+        return np.where(joins, self.by_pair[found], NO_MERGE)
+
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Token ids of each piece, packed as little-endian 32-bit integers."""
-        ranks, of_byte = self.ranks, self.of_byte
-        # Positions hold tokens; -1 stands between pieces and where a token was merged away.
-        token, starts = [-1], []
-        for piece in pieces:
-            starts.append(len(token))
-            token += map(of_byte.__getitem__, piece.encode())
-            token.append(-1)
-        after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
-        positions: dict[int, list[int]] = defaultdict(list)
-        for at, rank in enumerate(map(ranks.get, zip(token, token[1:]))):
-            if rank is not None:
-                positions[rank].append(at)
-        active = list(positions)
-        heapq.heapify(active)
-        while active:
-            rank = heapq.heappop(active)
-            left, right, new = self.merges[rank]
-            here = positions.pop(rank)
-            # Only pairs of equal tokens can overlap; those merge from the left.
-            for at in sorted(here) if left == right else here:
-                gone = after[at]
-                if token[gone] != right or token[at] != left:
-                    continue
-                token[at], token[gone] = new, -1
-                start, end = before[at], after[gone]
-                after[at], before[end] = end, at
-                if (other := ranks.get((token[start], new))) is not None:
-                    if other not in positions:
-                        heapq.heappush(active, other)
-                    positions[other].append(start)
-                if (other := ranks.get((new, token[end]))) is not None:
-                    if other not in positions:
-                        heapq.heappush(active, other)
-                    positions[other].append(at)
-        ends = [s - 1 for s in starts[1:]] + [len(token) - 1]
-        return [array("I", [t for t in token[s:e] if t >= 0]).tobytes() for s, e in zip(starts, ends)]
+        raw = [p.encode() for p in pieces]
+        token = self.of_byte[np.frombuffer(b"".join(raw), np.uint8)]
+        piece = np.repeat(np.arange(len(raw)), [len(r) for r in raw])
+        rank = self._ranks(token, piece, np.arange(len(token)))
+        done = [(piece[:0], token[:0])]
+        while len(token):
+            starts = np.flatnonzero(np.diff(piece, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(token))))
+            active = lowest != NO_MERGE
+            done.append((piece[~active], token[~active]))
+            token, piece, rank, lowest = token[active], piece[active], rank[active], lowest[active]
+            at = np.flatnonzero(rank == lowest)
+            # In a run of equal tokens every other pair is taken, from the left.
+            run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0]
+            token[at] = self.merged[rank[at]]
+            left = np.ones(len(token), bool)
+            left[at + 1] = False
+            token, piece, rank = token[left], piece[left], rank[left]
+            at -= np.arange(len(at))
+            beside = np.concatenate([at, at[at > 0] - 1])
+            rank[beside] = self._ranks(token, piece, beside)
+        piece, token = map(np.concatenate, zip(*done))
+        packed = token[np.argsort(piece, kind="stable")].astype("<u4").tobytes()
+        ends = (np.cumsum(np.bincount(piece, minlength=len(raw))) * 4).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
 
     def _remember(self, texts: list[str]) -> None:
         """Encode the words and pieces of some texts that were not seen before."""
@@ -146,8 +143,7 @@ class PairIndexEncoder:
 
     def decode(self, ids: bytes) -> str:
         """Text of packed token ids; bytes that are no UTF-8 become U+FFFD."""
-        tokens = self.tokens
-        return b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -162,7 +158,7 @@ def _shared(spark, tokenizer_file: str) -> str:
     return tokenizer_file.rsplit("/", 1)[-1]
 
 
-def _small_batches(texts: pd.Series, characters: int = 2_000_000) -> Iterator[list[str]]:
+def _small_batches(texts: pd.Series, characters: int = 10_000_000) -> Iterator[list[str]]:
     batch, size = [], 0
     for text in texts:
         batch.append(text or "")
