@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestack.llm import bpe, mixing, quality, simhash
+from carestack.llm import bpe, line_dedup, mixing, quality, simhash
 from carestack.session import work_folder
 
 
@@ -19,6 +19,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.keep_good(docs)
 
 
+def documents_without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut lines that an earlier document or line has already."""
+    return line_dedup.without_repeated_lines(docs)
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     return simhash.one_per_group(docs)
@@ -39,6 +44,7 @@ def tokenized_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 STAGES = [
     ("quality rules", good_documents),
+    ("line dedup", documents_without_repeats),
     ("SimHash near-duplicates", distinct_documents),
     ("source mix", mixed_documents),
     ("tokens", tokenized_documents),
