@@ -25,6 +25,8 @@ from carestack.session import work_folder
 MIN_SHARED_BYTES = 1000
 # A task begins another archive when one has reached this size.
 ARCHIVE_BYTES = 1 << 30
+# Compressed bytes that one reading task gets.
+TASK_BYTES = 64 << 20
 # Ranges of one archive are read together up to this size and over gaps up to that one.
 READ_BYTES, GAP_BYTES = 8 << 20, 64 << 10
 
@@ -149,7 +151,9 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
             rows = pd.DataFrame([unpack_record(data[at:at + n]) for at, n in parts], columns=columns)
             yield (rows if with_payload else rows.assign(payload=None)).astype({"refers_to": "Int64"})
 
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # Tasks are dealt by what there is to read, not by the size of the index.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
     return places.sortWithinPartitions("file", "offset").mapInPandas(read, RECORDS)
 
 
