@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestack.session import checkpoint_root
+from carestack.session import checkpoint_root, work_folder
 
 SHINGLE_WORDS = 5
 # Similarity as a fraction, so that set sizes are compared in whole numbers.
@@ -162,37 +162,41 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, line int, class long, size int, tokens array<long>"
     rarity = word_rarity(docs)
-    lines = docs.mapInPandas(_lines(rarity, False), schema).checkpoint()
-
-    # Tokens that stand in the prefixes of two classes or more.
-    spread = lines.select("class", "size", "doc_id", "line", F.posexplode("tokens").alias("place", "token"))
-    shared = spread.groupBy("token").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a != b")
-    met = spread.join(shared.select("token"), "token").groupBy("token", "class", "size", "place").agg(
-        F.min(F.struct("doc_id", "line")).alias("first")).checkpoint()
-
-    wanted = met.groupBy("class").agg(F.min("first").alias("first")).select("first.*").groupBy("doc_id").agg(
-        F.collect_set("line").alias("wanted"))
+    folder = work_folder(docs.sparkSession, "line-tokens")
+    docs.mapInPandas(_lines(rarity, False), schema).write.parquet(folder)
+    lines = docs.sparkSession.read.parquet(folder)
+    firsts = lines.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first")).checkpoint()
+
+    # Most tokens stand in one line only; they are dropped while rows are still narrow.
+    spread = lines.select("class", F.explode("tokens").alias("token"))
+    often = spread.groupBy("token").count().filter("count > 1").select("token")
+    met = spread.join(often, "token").distinct().join(firsts, "class")
+    heads = met.groupBy("token").agg(F.min(F.struct("first", "class")).alias("head"), F.min("class").alias("a"),
+                                     F.max("class").alias("b")).filter("a != b").select("token", "head")
+    met = met.join(heads, "token").checkpoint()
+
+    wanted = met.select("first.*").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
     sets = docs.join(wanted, "doc_id").mapInPandas(_lines(rarity, True), schema).select(
         "class", "tokens").dropDuplicates(["class"]).checkpoint()
 
-    heads = met.groupBy("token").agg(F.min(F.struct("first", "class")).alias("head"))
-    to_head = met.join(heads, "token").filter("class != head.class").select(
+    to_head = met.filter("class != head.class").select(
         F.col("class").alias("x"), F.col("head.class").alias("y")).distinct()
     settled = _matches(to_head, sets).checkpoint()
-    left = met.join(settled, "class", "left_anti").select(
+
+    # Lengths, and the places of the shared tokens, rule out most of the other pairs.
+    placed = met.join(sets.select("class", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token")),
+                      ["class", "token"])
+    left = placed.join(settled, "class", "left_anti").select(
         "token", F.col("class").alias("x"), F.col("size").alias("m"), F.col("place").alias("i"), F.col("first").alias("at"))
-    # Tokens up to a shared one can't add more to the overlap than the shorter rest.
     n, d = SIMILAR
     possible = F.least(F.col("m") - F.col("i"), F.col("size") - F.col("place"))
-    others = left.join(met, "token").filter(
+    others = left.join(placed, "token").filter(
         (F.col("first") < F.col("at")) & (F.col("size") * d >= F.col("m") * n) & (F.col("m") * d >= F.col("size") * n)
         & (possible * (n + d) >= (F.col("m") + F.col("size")) * n)).select("x", F.col("class").alias("y")).distinct()
     settled = settled.unionByName(_matches(others.join(to_head, ["x", "y"], "left_anti"), sets))
 
-    places = lines.select("class", "doc_id", "line")
-    firsts = places.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     firsts = firsts.join(settled.withColumn("again", F.lit(True)), "class", "left")
-    again = places.join(firsts, "class").filter("again or struct(doc_id, line) != first")
+    again = lines.select("class", "doc_id", "line").join(firsts, "class").filter("again or struct(doc_id, line) != first")
     return again.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
