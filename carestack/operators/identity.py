@@ -3,10 +3,7 @@ identity number (ssn, drivers or passport).
 
 Links are star-shaped, never all pairs: every record of one identity value
 links to that value's smallest id, so a value shared by a third of all rows
-makes one edge per row.  Components are then found by iterated minimum-label
-propagation over the edges; each round is a join and a partial aggregation,
-and the labels are checkpointed to the shared checkpoint folder so that the
-plan stays short and a lost executor recomputes one round, not all.
+makes one edge per row.
 """
 
 from __future__ import annotations
@@ -17,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestack.functions.text import trim_spaces
-from carestack.session import checkpoint_root
+from carestack.operators.components import connected_components
 
 IDENTITY_COLUMNS = ("ssn", "drivers", "passport")
 
@@ -35,46 +32,16 @@ def identity_edges(patients: DataFrame, columns: Sequence[str] = IDENTITY_COLUMN
                                                   F.count(F.lit(1)).alias("__ids"))
     anchors = anchors.where(F.col("__ids") > 1)
     edges = values.join(anchors, ["__kind", "__v"]).where(F.col("id") != F.col("__anchor"))
-    e = edges.select(F.col("id").alias("src"), F.col("__anchor").alias("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, component) with component = smallest id reachable from ``id``.
-
-    ``vertices`` has column ``id``; ``edges`` has ``src, dst`` in both
-    directions.  Each round every vertex takes the smallest label among
-    itself and its neighbours, then jumps to its label's label (labels are
-    always ids of the same component, so this only shortens chains).  A
-    chain of n records settles in about log2(n) rounds instead of n.  It
-    stops when no label changes.
-    """
-    checkpoint_root(vertices.sparkSession)
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges["dst"] == labels["id"]).select(
-            F.col("src").alias("id"), F.col("label").alias("__offer"))
-        best = offered.groupBy("id").agg(F.min("__offer").alias("__best"))
-        hooked = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("__best"), F.col("label")))
-            .alias("label"), F.col("label").alias("__before"))
-        parent = hooked.select(F.col("id").alias("__pid"), F.col("label").alias("__plabel"))
-        jumped = hooked.join(parent, hooked["label"] == parent["__pid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("__plabel"), F.col("label")))
-            .alias("label"), "__before")
-        nxt = jumped.withColumn("__moved", F.col("label") < F.col("__before")).checkpoint()
-        moved = nxt.where(F.col("__moved")).limit(1).count()
-        labels = nxt.select("id", "label")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    return edges.select(F.col("id").alias("src"), F.col("__anchor").alias("dst")).distinct()
 
 
 def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     """One row per patient id: cluster_id (smallest id of its component by
     code point) and cluster_size."""
     ids = patients.select("id").where(F.col("id").isNotNull()).distinct()
-    comp = connected_components(ids, identity_edges(patients))
+    linked = connected_components(identity_edges(patients), "src", "dst")
+    comp = ids.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
         "id", F.col("component").alias("cluster_id"),
