@@ -13,6 +13,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,7 @@ from carestack.sources.listing import COMPLETION_MARKER
 from carestack.sources.snapshots import mark_complete
 from carestack.tables import PATIENTS
 
+ARRIVAL = "__arrival"
 BATCH_FOLDER = "batch_{:012d}"
 
 
@@ -38,6 +40,15 @@ def latest_history_path(spark: SparkSession, history_root: str) -> str | None:
     return f"{history_root.rstrip('/')}/{done[-1]}" if done else None
 
 
+def last_changes(rows: DataFrame) -> DataFrame:
+    """The row of each id that arrived last, by file time, path and row position."""
+    if ARRIVAL not in rows.columns:
+        return rows
+    columns = [c for c in rows.columns if c != ARRIVAL]
+    latest = rows.groupBy("id").agg(F.max_by(F.struct(*columns), ARRIVAL).alias("__row"))
+    return latest.select("__row.*")
+
+
 def apply_patient_batch(spark: SparkSession, rows: DataFrame, batch_id: int, history_root: str,
                         run_ts: datetime, seed_history: str | None = None) -> None:
     """Merge one micro-batch into the history as snapshot ``batch_id``."""
@@ -45,7 +56,7 @@ def apply_patient_batch(spark: SparkSession, rows: DataFrame, batch_id: int, his
     target = f"{root}/{BATCH_FOLDER.format(batch_id)}"
     if storage.exists(spark, f"{target}/{COMPLETION_MARKER}"):
         return
-    batch = cleanse_table(strip_commas(rows), PATIENTS, source_file=f"stream batch {batch_id}",
+    batch = cleanse_table(strip_commas(last_changes(rows)), PATIENTS, source_file=f"stream batch {batch_id}",
                           run_ts=run_ts, dedupe=True)
     batch = prepare_batch(batch, ["id"])
     previous = latest_history_path(spark, root)
@@ -65,13 +76,14 @@ def start_patient_upserts(spark: SparkSession, landing: str, history_root: str,
                           schema: T.StructType | None = None,
                           run_ts_for: Callable[[int], datetime] = _now,
                           seed_history: str | None = None,
-                          available_now: bool = True, max_files: int | None = 1) -> StreamingQuery:
+                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Stream patient files from ``landing`` into the history snapshots."""
     ensure_utc(spark)
     reader = spark.readStream.schema(schema or T._parse_datatype_string(PATIENTS.raw_schema))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(landing)
+    stream = reader.parquet(landing).withColumn(ARRIVAL, F.struct(
+        "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         apply_patient_batch(spark, batch, batch_id, history_root, run_ts_for(batch_id),
