@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carestack.functions.text import trim_spaces
 
 # Optional sign, digits, optional '.' and digits, optional exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 
 def decimal_number(c: Column) -> Column:

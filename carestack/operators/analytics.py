@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from carestack.functions.numeric import decimal_number
 from carestack.functions.temporal import iso_instant
 from carestack.functions.text import trim_spaces
-from carestack.operators.joins import broadcast_if_small
 from carestack.operators.prefix import prefix_sum
 
 
@@ -53,8 +52,8 @@ def payer_coverage_summary(encounters: DataFrame, payers: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("encounters"),
         F.sum("total_claim_cost").alias("total_claim_cost"),
         F.sum("payer_coverage").alias("payer_coverage"))
-    names = broadcast_if_small(payers.select(F.col("id").alias("__pid"),
-                                             F.col("name").alias("payer_name")).dropDuplicates(["__pid"]))
+    names = payers.select(F.col("id").alias("__pid"),
+                                             F.col("name").alias("payer_name")).dropDuplicates(["__pid"])
     j = agg.join(names, agg["payer"] == names["__pid"], "left")
     return j.select("payer", "payer_name", F.col("encounters").cast("bigint").alias("encounters"),
                     "total_claim_cost", "payer_coverage",
@@ -154,7 +153,7 @@ def condition_prevalence_by_county(patients: DataFrame, conditions: DataFrame) -
     pairs = conditions.select(F.col("patient").alias("id"), "code").distinct()
     pairs = pairs.join(people, "id", "inner")
     with_code = pairs.groupBy("county", "code").agg(F.count(F.lit(1)).alias("patients_with"))
-    j = with_code.join(broadcast_if_small(in_county.withColumnRenamed("county", "__county")),
+    j = with_code.join(in_county.withColumnRenamed("county", "__county"),
                        with_code["county"].eqNullSafe(F.col("__county")), "inner")
     return j.select("county", "code", F.col("patients_with").cast("bigint").alias("patients_with"),
                     F.col("patients_in_county").cast("bigint").alias("patients_in_county"),
@@ -196,9 +195,9 @@ def exact_median_by(df: DataFrame, key: str, value: str, name: str) -> DataFrame
 
 def observation_value_outliers(observations: DataFrame, threshold: float = 5.0) -> DataFrame:
     num = numeric_readings(observations)
-    med = broadcast_if_small(exact_median_by(num, "code", "v", "median"))
+    med = exact_median_by(num, "code", "v", "median")
     dev = num.join(med, "code").withColumn("__d", F.abs(F.col("v") - F.col("median")))
-    mad = broadcast_if_small(exact_median_by(dev, "code", "__d", "mad"))
+    mad = exact_median_by(dev, "code", "__d", "mad")
     scored = dev.join(mad, "code").where((F.col("mad") > 0) & (F.col("__d") > threshold * F.col("mad")))
     return scored.select("patient", "encounter", "date", "code", F.col("v").alias("value"),
                          "median", "mad", (F.col("__d") / F.col("mad")).alias("score"))

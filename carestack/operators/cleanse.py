@@ -229,6 +229,16 @@ def _rename_audit_collisions(df: DataFrame) -> DataFrame:
                        for c in df.columns])
 
 
+def collapse_repeats(df: DataFrame) -> DataFrame:
+    """Keep one of equal rows, whichever files they came from.  Internal
+    columns (named ``__*``) are not compared; the smallest value is kept."""
+    internal = [c for c in df.columns if c.startswith("__")]
+    compared = [c for c in df.columns if c not in internal]
+    if not internal:
+        return df.dropDuplicates()
+    return df.groupBy(*compared).agg(*[F.min(c).alias(c) for c in internal])
+
+
 def cleanse_table(df: DataFrame, spec: TableSpec | CleanseSpec | None, source_file: str | Column,
                   run_ts: datetime, null_token: str | None = NULL_TOKEN,
                   dedupe: bool = False, key_partitions: int | None = None) -> DataFrame:
@@ -245,7 +255,7 @@ def cleanse_table(df: DataFrame, spec: TableSpec | CleanseSpec | None, source_fi
     staged = _rename_audit_collisions(lowercase_columns(df)).withColumn("__lineage", lineage)
     out = cleanse_columns(staged, rules, null_token)
     if dedupe:
-        out = out.dropDuplicates()
+        out = collapse_repeats(out)
     if isinstance(spec, TableSpec) and spec.surrogate_key:
         out = number_rows(out, list(spec.surrogate_order), spec.surrogate_key,
                           partitions=key_partitions)

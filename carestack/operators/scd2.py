@@ -12,7 +12,7 @@ through untouched without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestack.functions.temporal import END_OF_TIME, ts_literal
+from carestack.functions.text import NULL_TOKEN
 from carestack.operators.prefix import prefix_sum
 from carestack.tables import AUDIT_COLUMNS
 
@@ -53,11 +54,16 @@ def prepare_batch(batch: DataFrame, keys: Sequence[str], validate: bool = True)
     return out
 
 
-def _differs(new: DataFrame | None, old: DataFrame | None, columns: Sequence[str],
-             new_prefix: str = "", old_prefix: str = "") -> Column:
-    """True when any column differs as text, NULL equal to ''."""
+def _differs(columns: Sequence[str], stored: Collection[str], new_prefix: str = "",
+             old_prefix: str = "") -> Column:
+    """True when any column differs as text, NULL equal to ''.  A column that
+    is not ``stored`` yet differs where the new row has a value for it."""
     cond = F.lit(False)
     for c in columns:
+        if c not in stored:
+            value = F.coalesce(F.col(f"{new_prefix}{c}").cast("string"), F.lit(""))
+            cond = cond | ~value.isin("", NULL_TOKEN)
+            continue
         a = F.coalesce(F.col(f"{new_prefix}{c}").cast("string"), F.lit(""))
         b = F.coalesce(F.col(f"{old_prefix}{c}").cast("string"), F.lit(""))
         cond = cond | (a != b)
@@ -87,8 +93,8 @@ def _compared(history: DataFrame, batch: DataFrame, keys: Sequence[str],
     """Batch rows joined to the current version of their key: ``__matched``
     marks a current version, ``__differs`` a change."""
     cur = history.where(F.col("is_current"))
-    cols = [c for c in (compare or business_columns(batch)) if c in cur.columns]
-    old = cur.select(*[F.col(c).alias(f"__old_{c}") for c in set(cols) | set(keys)],
+    cols = compare or business_columns(batch)
+    old = cur.select(*[F.col(c).alias(f"__old_{c}") for c in (set(cols) & set(cur.columns)) | set(keys)],
                      F.lit(True).alias("__matched"))
     cond = None
     for k in keys:
@@ -96,7 +102,7 @@ def _compared(history: DataFrame, batch: DataFrame, keys: Sequence[str],
         cond = c if cond is None else cond & c
     joined = batch.join(old, cond, "left")
     return joined.withColumn(
-        "__differs", _differs(None, None, cols, old_prefix="__old_"))
+        "__differs", _differs(cols, cur.columns, old_prefix="__old_"))
 
 
 def scd2_changed(history: DataFrame, batch: DataFrame, keys: Sequence[str],
@@ -139,7 +145,7 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], run_ts
     target = _target_schema(history, batch)
     hist_types = {f.name: f.dataType for f in history.schema.fields}
     batch_types = {f.name: f.dataType for f in batch.schema.fields}
-    cols = [c for c in (compare or business_columns(batch)) if c in hist_types]
+    cols = compare or business_columns(batch)
 
     cur = history.where(F.col("is_current")).select(
         *[F.col(k).alias(f"__hk_{k}") for k in keys],
@@ -153,7 +159,7 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], run_ts
     j = cur.join(new, cond, "full_outer")
 
     has_h, has_b = F.col("__h").isNotNull(), F.col("__b").isNotNull()
-    differs = _differs(None, None, cols, new_prefix="__b.", old_prefix="__h.")
+    differs = _differs(cols, hist_types, new_prefix="__b.", old_prefix="__h.")
     close = has_h & has_b & differs
     closed_h = F.col("__h").withField("is_current", F.lit(False)).withField(
         "end_date", ts_literal(run_ts))

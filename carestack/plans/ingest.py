@@ -9,6 +9,7 @@ failed and skipped; the run still completes and its marker comes last.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections import Counter
 from datetime import datetime
@@ -22,6 +23,8 @@ from carestack.sources.csv import csv_sink, raw_csv_scan
 from carestack.sources.snapshots import RunExistsError, is_complete, mark_complete, run_folder, \
     write_counted
 
+log = logging.getLogger(__name__)
+
 STATUS_SCHEMA = "table_name string, rows bigint, status string"
 
 
@@ -50,6 +53,7 @@ def ingest_raw_exports(spark: SparkSession, source_root: str, target_root: str,
             rows = write_counted(df, lambda d: csv_sink(d, f"{run_path}/{name}"))
             return name, rows, "ok"
         except Exception:
+            log.exception("%s could not be ingested", path)
             return name, 0, "failed"
 
     statuses = run_side_by_side(files, ingest_one)

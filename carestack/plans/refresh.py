@@ -13,6 +13,7 @@ from carestack.plans.cleanse_run import cleanse_latest_snapshot
 from carestack.plans.ingest import ingest_raw_exports
 from carestack.plans.mart import build_star_mart
 from carestack.plans.publish import publish_latest_snapshot
+from carestack.sources.snapshots import is_complete, run_folder
 
 
 class StageFailed(RuntimeError):
@@ -30,12 +31,16 @@ class Zones:
 
 def refresh_all_stages(spark: SparkSession, zones: Zones, run_ts: datetime) -> DataFrame:
     """Ingest, cleanse, publish and build the mart; returns the fact as
-    registered.  A stage that fails stops the refresh."""
-    status = ingest_raw_exports(spark, zones.raw, zones.stage1, run_ts)
-    failed = status.where(F.col("status") != "ok").select("table_name").collect()
-    if failed:
-        raise StageFailed(f"ingest failed for {[r.table_name for r in failed]}")
-    cleanse_latest_snapshot(spark, zones.stage1, zones.stage2, run_ts)
+    registered.  A stage that fails stops the refresh.  A rerun with the same
+    run time keeps the stages that are complete, and so goes on with the
+    files that could be ingested."""
+    if not is_complete(spark, run_folder(zones.stage1, run_ts)[1]):
+        status = ingest_raw_exports(spark, zones.raw, zones.stage1, run_ts)
+        failed = status.where(F.col("status") != "ok").select("table_name").collect()
+        if failed:
+            raise StageFailed(f"ingest failed for {[r.table_name for r in failed]}")
+    if not is_complete(spark, run_folder(zones.stage2, run_ts)[1]):
+        cleanse_latest_snapshot(spark, zones.stage1, zones.stage2, run_ts)
     publish_latest_snapshot(spark, zones.stage2, zones.database)
     build_star_mart(spark, zones.database, zones.mart, run_ts)
     return spark.table(f"`{zones.database}`.`fact_patient_e`")

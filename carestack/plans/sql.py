@@ -30,10 +30,15 @@ def mart_sql(spark: SparkSession, query: str, database: str | None = None) -> Da
 
 def mart_sql_over_exports(spark: SparkSession, root: str,
                           query: str = ORG_YEAR_ACTIVITY_SQL) -> DataFrame:
-    """Build the mart from an export folder, expose its tables as session
-    views, and answer ``query`` over them."""
+    """Build the mart from an export folder and answer ``query`` over its
+    tables, which are session views only while the query is analysed."""
     dims = stored_dimensions(spark, root)
     fact = fact_from_dimensions(dims, DEFAULT_RUN_TS)
-    for name, df in {**dims, "fact_patient_e": fact}.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    tables = {**dims, "fact_patient_e": fact}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(query)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
