@@ -306,3 +306,37 @@ def length_of_stay_by_class(encounters: DataFrame) -> DataFrame:
         med["encounterclass"])
     return j.select("encounterclass", F.col("encounters").cast("bigint").alias("encounters"),
                     "mean_hours", "median_hours", "max_hours")
+
+
+def daily_inpatient_census(encounters: DataFrame) -> DataFrame:
+    """Inpatients in house at each UTC midnight, per organization.
+
+    A stay counts on every day whose first moment lies in [start, stop);
+    stays without a known start or stop are left out.
+    """
+    stays = one_row_per_id(encounters).where(
+        F.lower(trim_spaces(F.col("encounterclass"))) == F.lit("inpatient"))
+    moment = F.expr("INTERVAL 1 MICROSECOND")
+    stays = stays.select("organization", "patient", (
+        F.date_add(F.to_date(iso_instant(trim_spaces(F.col("start"))) - moment), 1)).alias("__first"),
+        F.to_date(iso_instant(trim_spaces(F.col("stop"))) - moment).alias("__last"))
+    days = stays.where(F.col("__first") <= F.col("__last")).select(
+        "organization", "patient", F.explode(F.sequence("__first", "__last")).alias("census_date"))
+    return days.groupBy("organization", "census_date").agg(
+        F.count_distinct("patient").alias("inpatients"), F.count(F.lit(1)).alias("stays"))
+
+
+def observation_panels_per_encounter(observations: DataFrame) -> DataFrame:
+    """One row per encounter and category with its latest numeric readings.
+
+    ``readings`` has one entry per code and unit, sorted: the value of the
+    latest date (no date is the earliest; of equal dates the greatest value).
+    """
+    read = numeric_readings(observations).where(F.col("encounter").isNotNull())
+    date = iso_instant(trim_spaces(F.col("date")))
+    latest = read.groupBy("encounter", F.col("category").alias("panel"), "code", "units").agg(
+        F.max(F.struct(date.alias("date"), F.col("v").alias("value"))).alias("__last"))
+    entry = F.struct("code", "units", F.col("__last.value").alias("value"))
+    return latest.groupBy("encounter", "panel").agg(
+        F.max("__last.date").alias("last_reading"),
+        F.sort_array(F.collect_list(entry)).alias("readings"))

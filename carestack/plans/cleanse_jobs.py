@@ -70,6 +70,11 @@ def cleanse_payers(spark: SparkSession, root: str) -> DataFrame:
     return cleansed_table(spark, root, "payers")
 
 
+def cleanse_payer_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """The coverage periods, typed and stamped; their own end is ``source_end_date``."""
+    return cleansed_table(spark, root, "payer_transitions")
+
+
 def strip_commas_encounters(spark: SparkSession, root: str) -> DataFrame:
     return C.strip_commas(read_table(spark, root, "encounters"))
 

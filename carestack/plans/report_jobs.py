@@ -56,6 +56,14 @@ def encounter_cost_by_class_year(spark: SparkSession, root: str) -> DataFrame:
     return A.encounter_cost_by_class_year(_t(spark, root, "encounters"))
 
 
+def daily_inpatient_census(spark: SparkSession, root: str) -> DataFrame:
+    return A.daily_inpatient_census(_t(spark, root, "encounters"))
+
+
+def observation_panels_per_encounter(spark: SparkSession, root: str) -> DataFrame:
+    return A.observation_panels_per_encounter(_t(spark, root, "observations"))
+
+
 def encounter_episodes(spark: SparkSession, root: str) -> DataFrame:
     return A.encounter_episodes(_t(spark, root, "encounters"))
 
@@ -262,3 +270,21 @@ FROM (SELECT lower(trim(encounterclass)) AS encounterclass,
         AND {_ISO.format(c='stop')} >= {_ISO.format(c='start')})
 GROUP BY encounterclass
 """
+
+DAILY_INPATIENT_CENSUS_SQL = r"""
+WITH moments AS (
+  SELECT DISTINCT id, organization, patient,
+         CASE WHEN regexp_full_match(trim(start), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+              THEN try_strptime(trim(start), '%Y-%m-%dT%H:%M:%SZ') END AS s,
+         CASE WHEN regexp_full_match(trim(stop), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+              THEN try_strptime(trim(stop), '%Y-%m-%dT%H:%M:%SZ') END AS e
+  FROM encounters WHERE lower(trim(encounterclass)) = 'inpatient'),
+days AS (
+  SELECT organization, patient, unnest(generate_series(
+           date_trunc('day', s - INTERVAL 1 MICROSECOND) + INTERVAL 1 DAY,
+           e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS midnight
+  FROM moments WHERE s IS NOT NULL AND e IS NOT NULL)
+SELECT organization, midnight::DATE AS census_date, count(DISTINCT patient) AS inpatients,
+       count(*) AS stays
+FROM days GROUP BY ALL
+"""

@@ -122,18 +122,114 @@ PAYERS = TableSpec(
     key=("id",),
 )
 
+# The export's own end_date is renamed before the rules apply, as the audit
+# column of that name says how long a version is valid.
+PAYER_TRANSITIONS = TableSpec(
+    "payer_transitions",
+    "patient string, memberid string, start_date string, end_date string, payer string, "
+    "secondary_payer string, plan_ownership string, owner_name string",
+    cleanse=CleanseSpec(iso_columns=("start_date", "source_end_date")),
+)
+
+ALLERGIES = TableSpec(
+    "allergies",
+    "start string, stop string, patient string, encounter string, code string, system string, "
+    "description string, type string, category string, reaction1 string, description1 string, "
+    "severity1 string, reaction2 string, description2 string, severity2 string",
+    cleanse=CleanseSpec(day_columns=("start", "stop")),
+)
+
+CAREPLANS = TableSpec(
+    "careplans",
+    "id string, start string, stop string, patient string, encounter string, code string, "
+    "description string, reasoncode string, reasondescription string",
+    key=("id",),
+    cleanse=CleanseSpec(day_columns=("start", "stop")),
+)
+
+CLAIMS = TableSpec(
+    "claims",
+    "id string, patientid string, providerid string, primarypatientinsuranceid string, "
+    "secondarypatientinsuranceid string, departmentid string, patientdepartmentid string, "
+    "diagnosis1 string, diagnosis2 string, diagnosis3 string, diagnosis4 string, "
+    "diagnosis5 string, diagnosis6 string, diagnosis7 string, diagnosis8 string, "
+    "referringproviderid string, appointmentid string, currentillnessdate string, "
+    "servicedate string, supervisingproviderid string, status1 string, status2 string, "
+    "statusp string, outstanding1 double, outstanding2 double, outstandingp double, "
+    "lastbilleddate1 string, lastbilleddate2 string, lastbilleddatep string, "
+    "healthcareclaimtypeid1 int, healthcareclaimtypeid2 int",
+    key=("id",),
+    cleanse=CleanseSpec(iso_columns=("currentillnessdate", "servicedate", "lastbilleddate1",
+                                     "lastbilleddate2", "lastbilleddatep")),
+)
+
+CLAIMS_TRANSACTIONS = TableSpec(
+    "claims_transactions",
+    "id string, claimid string, chargeid string, patientid string, type string, amount double, "
+    "method string, fromdate string, todate string, placeofservice string, "
+    "procedurecode string, modifier1 string, modifier2 string, diagnosisref1 string, "
+    "diagnosisref2 string, diagnosisref3 string, diagnosisref4 string, units int, "
+    "departmentid string, notes string, unitamount double, transferoutid string, "
+    "transfertype string, payments double, adjustments double, transfers double, "
+    "outstanding double, appointmentid string, linenote string, patientinsuranceid string, "
+    "feescheduleid string, providerid string, supervisingproviderid string",
+    key=("id",),
+    cleanse=CleanseSpec(iso_columns=("fromdate", "todate"), split_columns=("notes",)),
+)
+
+DEVICES = TableSpec(
+    "devices",
+    "start string, stop string, patient string, encounter string, code string, "
+    "description string, udi string",
+    cleanse=CleanseSpec(iso_columns=("start", "stop")),
+)
+
+# The images of one study share its id.
+IMAGING_STUDIES = TableSpec(
+    "imaging_studies",
+    "id string, date string, patient string, encounter string, series_uid string, "
+    "bodysite_code string, bodysite_description string, modality_code string, "
+    "modality_description string, instance_uid string, sop_code string, "
+    "sop_description string, procedure_code string",
+    key=("id", "series_uid", "instance_uid"),
+    cleanse=CleanseSpec(iso_columns=("date",)),
+)
+
+IMMUNIZATIONS = TableSpec(
+    "immunizations",
+    "date string, patient string, encounter string, code string, description string, "
+    "base_cost double",
+    cleanse=CleanseSpec(iso_columns=("date",), split_columns=("description",)),
+)
+
+MEDICATIONS = TableSpec(
+    "medications",
+    "start string, stop string, patient string, payer string, encounter string, code string, "
+    "description string, base_cost double, payer_coverage double, dispenses int, "
+    "totalcost double, reasoncode string, reasondescription string",
+    cleanse=CleanseSpec(iso_columns=("start", "stop")),
+)
+
+SUPPLIES = TableSpec(
+    "supplies",
+    "date string, patient string, encounter string, code string, description string, "
+    "quantity int",
+    cleanse=CleanseSpec(iso_columns=("date",)),
+)
+
 TABLES: dict[str, TableSpec] = {
     t.name: t for t in (PATIENTS, ENCOUNTERS, OBSERVATIONS, PROCEDURES, CONDITIONS,
-                        ORGANIZATIONS, PROVIDERS, PAYERS)
+                        ORGANIZATIONS, PROVIDERS, PAYERS, PAYER_TRANSITIONS, ALLERGIES,
+                        CAREPLANS, CLAIMS, CLAIMS_TRANSACTIONS, DEVICES, IMAGING_STUDIES,
+                        IMMUNIZATIONS, MEDICATIONS, SUPPLIES)
 }
 
-# The eight raw exports, in the order reports list them.
+# The exports that the mart and the reports read, in the order reports list them.
 RAW_EXPORTS = ("patients", "encounters", "observations", "procedures", "conditions",
                "organizations", "providers", "payers")
 
 # Columns appended by the cleanse stage, in order.
 AUDIT_COLUMNS = ("source_file", "ingestion_time", "effective_date", "end_date", "is_current")
-VALIDITY_COLUMNS = ("effective_date", "end_date", "is_current")
 
 
 def table_path(root: str, name: str) -> str:

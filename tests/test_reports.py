@@ -17,6 +17,7 @@ REPORTS = [
     (R.encounter_episodes, R.ENCOUNTER_EPISODES_SQL),
     (R.provider_encounter_reconciliation, R.PROVIDER_ENCOUNTER_RECONCILIATION_SQL),
     (R.encounter_patient_mismatch, R.ENCOUNTER_PATIENT_MISMATCH_SQL),
+    (R.daily_inpatient_census, R.DAILY_INPATIENT_CENSUS_SQL),
     (R.length_of_stay_by_class, R.LENGTH_OF_STAY_BY_CLASS_SQL),
 ]
 
