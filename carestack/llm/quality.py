@@ -32,8 +32,8 @@ class Rule:
     low: float | None = None
     high: float | None = None
 
-    def passed(self) -> Column:
-        value, checks = F.col(self.measure), F.lit(True)
+    def passed(self, measures: Column) -> Column:
+        value, checks = measures[self.measure], F.lit(True)
         if self.low is not None:
             checks = checks & (value >= self.low)
         if self.high is not None:
@@ -77,37 +77,46 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 3, 0).otherwise(found).cast("bigint")
 
 
-def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts and shares that the rules test; a NULL text counts as empty."""
-    t = F.coalesce(F.col(text), F.lit(""))
+def text_measures(text: Column) -> Column:
+    """The counts and shares that the rules test, as a struct; a NULL text counts as empty.
+
+    Words and lines are bound to a name inside the expression, so they are
+    computed once wherever the optimizer moves it.
+    """
     stop = sorted({w for words in STOP_WORDS.values() for w in words.split()})
-    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
-    out = docs.withColumns({
-        "words": F.regexp_extract_all(t, F.lit(WORD), F.lit(0)),
-        "lines": F.filter(F.split(t, "\n"), lambda x: x.rlike(WORD)),
-    })
-    out = out.withColumns({
-        "n_words": F.size("words").cast("bigint"),
-        "word_chars": F.length(F.translate(t, WHITE_SPACE, "")).cast("bigint"),
-        "n_symbols": (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("bigint"),
-        "n_lines": F.size("lines").cast("bigint"),
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"),
-        "n_repeat_words": _repeated_words(F.col("words")),
-        "n_stop_words": F.size(F.filter("words", lambda w: w.isin(stop))).cast("bigint"),
-    })
-    return out.withColumns({
-        "mean_word_chars": share("word_chars", "n_words"),
-        "symbol_share": share("n_symbols", "n_words"),
-        "stop_word_share": share("n_stop_words", "n_words"),
-        "dup_line_share": share("n_dup_lines", "n_lines"),
-        "repeat_share": share("n_repeat_words", "n_words"),
-    }).drop("words", "lines")
-
-
-def _all(rules: tuple[Rule, ...]) -> Column:
+    text = F.coalesce(text, F.lit(""))
+    parts = F.struct(text.alias("text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
+                     F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)).alias("lines"))
+
+    def counts(p: Column) -> Column:
+        found = {
+            "n_words": F.size(p["words"]),
+            "word_chars": F.length(F.translate(p["text"], WHITE_SPACE, "")),
+            "n_symbols": F.length(p["text"]) - F.length(F.translate(p["text"], SYMBOLS, "")),
+            "n_lines": F.size(p["lines"]),
+            "n_dup_lines": F.size(p["lines"]) - F.size(F.array_distinct(p["lines"])),
+            "n_repeat_words": _repeated_words(p["words"]),
+            "n_stop_words": F.size(F.filter(p["words"], lambda w: w.isin(stop))),
+        }
+        return F.struct(*[value.cast("bigint").alias(name) for name, value in found.items()])
+
+    def shares(c: Column) -> Column:
+        share = lambda part, whole: F.when(c[whole] > 0, c[part] / c[whole]).otherwise(0.0)
+        return F.struct(
+            *[c[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+            share("word_chars", "n_words").alias("mean_word_chars"),
+            share("n_symbols", "n_words").alias("symbol_share"),
+            share("n_stop_words", "n_words").alias("stop_word_share"),
+            share("n_dup_lines", "n_lines").alias("dup_line_share"),
+            share("n_repeat_words", "n_words").alias("repeat_share"))
+
+    return bound(bound(parts, counts), shares)
+
+
+def _all(rules: tuple[Rule, ...], measures: Column) -> Column:
     verdict = F.lit(True)
     for rule in rules:
-        verdict = verdict & rule.passed()
+        verdict = verdict & rule.passed(measures)
     return verdict
 
 
@@ -121,16 +130,14 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     table gives an empty result.  Other columns are not read, so their names
     can't clash.
     """
-    measured = text_measures(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")))
-    judged = measured.withColumn("base_failed", ~_all(base))
-    judged = judged.withColumn("kept", ~F.col("base_failed") & _all(rules))
-    return judged.select(F.col("id").alias(id_column), *[c for c in judged.columns if c not in ("id", "text")])
+    measured = docs.select(F.col(id_column), text_measures(F.col(text)).alias("m"))
+    passed = _all(base, F.col("m"))
+    return measured.select(id_column, "m.*", (~passed).alias("base_failed"), (passed & _all(rules, F.col("m"))).alias("kept"))
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text passes all rules, with their columns as they came."""
-    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
-    return text_measures(packed).filter(_all(BASE_RULES) & _all(RULES)).select("row.*")
+    """The rows of ``docs`` whose text passes all rules, as they came."""
+    return docs.filter(bound(text_measures(F.col(text)), lambda m: _all(BASE_RULES + RULES, m)))
 
 
 def quality_verdicts(spark, sf_dir: str) -> DataFrame:
