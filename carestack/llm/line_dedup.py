@@ -177,18 +177,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     wanted = met.select("first.*").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
     sets = docs.join(wanted, "doc_id").mapInPandas(_lines(rarity, True), schema).select(
-        "class", "tokens").dropDuplicates(["class"]).checkpoint()
+        "class", "tokens").checkpoint()
 
     to_head = met.filter("class != head.class").select(
         F.col("class").alias("x"), F.col("head.class").alias("y")).distinct()
     settled = _matches(to_head, sets).checkpoint()
 
     # Lengths, and the places of the shared tokens, rule out most of the other pairs.
-    placed = met.join(sets.select("class", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token")),
+    n, d = SIMILAR
+    size = F.size("tokens")
+    prefix = F.slice("tokens", F.lit(1), (size - F.ceil(size * n / d) + 1).cast("int"))
+    placed = met.join(sets.select("class", size.alias("size"), F.posexplode(prefix).alias("place", "token")),
                       ["class", "token"])
     left = placed.join(settled, "class", "left_anti").select(
         "token", F.col("class").alias("x"), F.col("size").alias("m"), F.col("place").alias("i"), F.col("first").alias("at"))
-    n, d = SIMILAR
     possible = F.least(F.col("m") - F.col("i"), F.col("size") - F.col("place"))
     others = left.join(placed, "token").filter(
         (F.col("first") < F.col("at")) & (F.col("size") * d >= F.col("m") * n) & (F.col("m") * d >= F.col("size") * n)
