@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestack.session import checkpoint_root, work_folder
+from carestack.session import work_folder
 
 SHINGLE_WORDS = 5
 # Similarity as a fraction, so that set sizes are compared in whole numbers.
@@ -29,6 +29,9 @@ SIMILAR = (4, 5)
 # Words are counted by hash in this many buckets, to tell rare words from frequent ones.
 WORD_BUCKETS = 1 << 16
 CHUNK_BYTES = 1 << 20
+# Tokens that a task gathers before it deals them out, and that one group receives on average at most.
+DEALT_TOKENS = 1 << 20
+GROUP_TOKENS = 1 << 21
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -69,33 +72,61 @@ def _chunks(frame: pd.DataFrame) -> Iterator[tuple[np.ndarray, bytes, np.ndarray
             rows, parts, size = [], [], 0
 
 
-def word_rarity(docs: DataFrame) -> np.ndarray:
-    """Base-2 logarithm of the number of words in each hash bucket, over all documents."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(WORD_BUCKETS, np.int64)
-        for frame in frames:
-            for _, data, _ in _chunks(frame):
-                total += np.bincount((words_of(data)[0] >> np.uint64(48)).astype(np.int64), minlength=WORD_BUCKETS)
-        yield pd.DataFrame({"bucket": np.arange(WORD_BUCKETS), "n": total})
+def _lists(rows: list) -> pd.Series:
+    """A column of arrays, also where there are none."""
+    return pd.Series(rows, dtype=object)
+
+
+def _cut(values: np.ndarray, starts: np.ndarray) -> pd.Series:
+    """A column of the pieces of ``values`` that begin at ``starts``."""
+    return _lists(np.split(values.view(np.int64), starts[1:]) if len(starts) else [])
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of equal neighbours."""
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])
+    return first, np.diff(np.append(first, len(values)))
+
+
+def line_classes(words: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of every line that has a shingle, and a hash of its words in order."""
+    first, length = _runs(line)
+    if not len(first):
+        return line, words
+    place = np.arange(len(line)) - np.repeat(first, length)
+    classes = _mix(np.add.reduceat(words * _powers(length.max())[place], first))
+    long = length >= SHINGLE_WORDS
+    return line[first[long]], classes[long]
 
-    sums = docs.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).toPandas()
-    counts = np.ones(WORD_BUCKETS)
-    counts[sums.iloc[:, 0]] += sums.iloc[:, 1]
-    return np.log2(counts).astype(np.uint64)
 
+def _read_lines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for each line that has a shingle, and last the word counts of the task."""
+    total = np.zeros(WORD_BUCKETS, np.int64)
+    for frame in frames:
+        for rows, data, counts in _chunks(frame):
+            words, at = words_of(data)
+            total += np.bincount((words >> np.uint64(48)).astype(np.int64), minlength=WORD_BUCKETS)
+            line, classes = line_classes(words, at)
+            yield pd.DataFrame({
+                "doc_id": frame["doc_id"].to_numpy()[np.repeat(rows, counts)[line]],
+                "line": line - np.repeat(np.cumsum(counts) - counts, counts)[line],
+                "class": pd.array(classes.view(np.int64), "Int64"), "counts": _lists([None] * len(line))})
+    yield pd.DataFrame({"doc_id": [None], "line": [-1], "class": pd.array([None], "Int64"), "counts": _lists([total])})
 
-def line_tokens(data: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Token sets of all lines of some text.
 
-    Returns ``(line, class, start, token)``: lines with a shingle, the hash of
-    each line's words, where its tokens start, and all tokens.  A token has its
-    rarity in its upper bits, so tokens in ascending order are the rarest first.
+def line_tokens(data: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token sets of all lines of some text that have a shingle.
+
+    Returns ``(class, start, token)``: the hash of each line's words, where its
+    tokens start, and all tokens.  A token has its rarity in its upper bits, so
+    tokens in ascending order are the rarest first.
     """
     words, line = words_of(data)
     n = max(0, len(words) - SHINGLE_WORDS + 1)
     whole = np.flatnonzero(line[:n] == line[SHINGLE_WORDS - 1:])
     if not len(whole):
-        return whole, words[:0], whole, words[:0]
+        return words[:0], whole, words[:0]
+    _, classes = line_classes(words, line)
     token, rare = np.zeros(len(whole), np.uint64), np.full(len(whole), 63, np.uint64)
     for k in range(SHINGLE_WORDS):
         part = words[whole + k]
@@ -103,38 +134,94 @@ def line_tokens(data: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray
         rare = np.minimum(rare, rarity[(part >> np.uint64(48)).astype(np.int64)])
     token = (rare << np.uint64(57)) | (token >> np.uint64(7))
     line = line[whole]
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    # The shingles in order tell lines apart, repeats included.
-    place = np.arange(len(line)) - np.repeat(first, np.diff(np.append(first, len(line))))
-    classes = _mix(np.add.reduceat(_mix(token) * _powers(place.max() + 1)[place], first))
-    order = np.lexsort((token, line))
+    # Sorts of 16-bit numbers that keep the order of equal ones take one pass.
+    order = np.argsort(token)
+    order = order[np.argsort(line[order].astype(np.uint16 if line[-1] < 1 << 16 else np.int64), kind="stable")]
     token, line_of = token[order], line[order]
     new = np.concatenate([[True], (token[1:] != token[:-1]) | (line_of[1:] != line_of[:-1])])
-    token, line_of = token[new], line_of[new]
-    return line[first], classes, np.flatnonzero(np.diff(line_of, prepend=-1)), token
+    return classes, _runs(line_of[new])[0], token[new]
+
+
+def _prefix(size):
+    """How many of a set's rarest tokens must hold one that a similar set has too."""
+    return size - -(-size * SIMILAR[0] // SIMILAR[1]) + 1
+
+
+def _pairs(token: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (token, class) in order, which of them come first for their token, and which tokens have several."""
+    order = np.argsort(token)
+    token, classes = token[order], classes[order]
+    # Most tokens come once, so only the others are ordered by class.
+    _, length = _runs(token)
+    several = np.flatnonzero(np.repeat(length > 1, length))
+    classes[several] = classes[several][np.lexsort((classes[several], token[several]))]
+    new = np.concatenate([[True], (token[1:] != token[:-1]) | (classes[1:] != classes[:-1])])[:len(token)]
+    token, classes = token[new], classes[new]
+    first, length = _runs(token)
+    leads = np.zeros(len(token), bool)
+    leads[first] = True
+    return token, classes, leads, np.repeat(length > 1, length)
+
+
+def _packed(token: np.ndarray, classes: np.ndarray, by: np.ndarray, groups: int, met: bool) -> pd.DataFrame:
+    """One row for each group that the hashes ``by`` name, with its tokens and classes as arrays."""
+    group = (_mix(by) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    first, _ = _runs(group[order])
+    cut = lambda values: _cut(values[order], first)
+    return pd.DataFrame({"group": group[order][first], "met": met, "tokens": cut(token), "classes": cut(classes)})
 
 
-def _lines(rarity: np.ndarray, everything: bool):
-    """Rows of the lines that have a shingle: prefixes of their token sets, or the wanted sets in full."""
+def _deal(rarity: np.ndarray, groups: int):
+    """Deal the prefixes of all token sets to groups by token.
+
+    A token that several lines of a task have is known to be shared: these
+    lines are dealt by class as ``met``, and only one of them goes to the
+    token's group.  So a token of a third of all lines sends one entry a task.
+    """
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+
+        def packed():
+            token, classes, leads, shared = _pairs(*map(np.concatenate, zip(*held)))
+            yield _packed(token[leads], classes[leads], token[leads], groups, False)
+            yield _packed(token[shared], classes[shared], classes[shared], groups, True)
+
+        for frame in frames:
+            for _, data, _ in _chunks(frame):
+                classes, start, token = line_tokens(data, rarity)
+                length = np.diff(np.append(start, len(token)))
+                take = _prefix(length)
+                place = np.arange(take.sum()) - np.repeat(np.cumsum(take) - take, take)
+                held.append((token[np.repeat(start, take) + place], np.repeat(classes, take)))
+                size += len(place)
+                if size >= DEALT_TOKENS:
+                    yield from packed()
+                    held, size = [], 0
+        if size:
+            yield from packed()
+    return deal
+
+
+def _shared_tokens(frame: pd.DataFrame) -> pd.DataFrame:
+    """The (token, class) of a group whose token several classes have."""
+    empty = np.zeros(0, np.int64)
+    joined = lambda rows, name: np.concatenate([empty, *rows[name]]).astype(np.int64)
+    dealt, met = frame[~frame["met"]], frame[frame["met"]]
+    token, classes, _, shared = _pairs(joined(dealt, "tokens"), joined(dealt, "classes"))
+    return pd.DataFrame({"token": np.concatenate([token[shared], joined(met, "tokens")]),
+                         "class": np.concatenate([classes[shared], joined(met, "classes")])})
+
+
+def _wanted_sets(rarity: np.ndarray):
+    """Token sets, in full, of the ``wanted`` lines of each text."""
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for rows, data, counts in _chunks(frame):
-                line, classes, start, token = line_tokens(data, rarity)
-                row = np.repeat(rows, counts)[line]
-                number = line - np.repeat(np.cumsum(counts) - counts, counts)[line]
-                size = np.diff(np.append(start, len(token)))
-                if everything:
-                    wanted = frame["wanted"].to_numpy()
-                    keep = np.array([n in wanted[r] for r, n in zip(row, number)], bool)
-                    take = size
-                else:
-                    keep = np.ones(len(line), bool)
-                    take = size - -(-size * SIMILAR[0] // SIMILAR[1]) + 1
-                token = token.view(np.int64)
-                yield pd.DataFrame({
-                    "doc_id": frame["doc_id"].to_numpy()[row[keep]], "line": number[keep],
-                    "class": classes.view(np.int64)[keep], "size": size[keep],
-                    "tokens": [token[s:s + n] for s, n in zip(start[keep], take[keep])]})
+            lines = [(text or "").split("\n") for text in frame["text"]]
+            cut = ["\n".join(own[i] for i in wanted if i < len(own)) for own, wanted in zip(lines, frame["wanted"])]
+            for _, data, _ in _chunks(pd.DataFrame({"text": cut})):
+                classes, start, token = line_tokens(data, rarity)
+                yield pd.DataFrame({"class": classes.view(np.int64), "tokens": _cut(token, start)})
     return read
 
 
@@ -148,6 +235,12 @@ def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.col("x").alias("class")).distinct()
 
 
+def _fits(m, i, size, place):
+    """Whether sets of these sizes that share a token at these places can be similar enough."""
+    n, d = SIMILAR
+    return (size * d >= m * n) & (m * d >= size * n) & (F.least(m - i, size - place) * (n + d) >= (m + size) * n)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Return ``(doc_id, lines)``: the numbers, from 0, of lines that match an earlier one.
 
@@ -157,48 +250,55 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     whole; rows with equal ids count as one document; an empty table gives an
     empty result.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    folder = work_folder(spark, "line-dedup")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     docs = docs.select("doc_id", "text")
     key = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {key}, line int, class long, size int, tokens array<long>"
-    rarity = word_rarity(docs)
-    folder = work_folder(docs.sparkSession, "line-tokens")
-    docs.mapInPandas(_lines(rarity, False), schema).write.parquet(folder)
-    lines = docs.sparkSession.read.parquet(folder)
-    firsts = lines.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first")).checkpoint()
-
-    # Most tokens stand in one line only; they are dropped while rows are still narrow.
-    spread = lines.select("class", F.explode("tokens").alias("token"))
-    often = spread.groupBy("token").count().filter("count > 1").select("token")
-    met = spread.join(often, "token").distinct().join(firsts, "class")
-    heads = met.groupBy("token").agg(F.min(F.struct("first", "class")).alias("head"), F.min("class").alias("a"),
-                                     F.max("class").alias("b")).filter("a != b").select("token", "head")
-    met = met.join(heads, "token").checkpoint()
+    read = stored(docs.mapInPandas(_read_lines, f"doc_id {key}, line int, class long, counts array<long>"), "lines")
+    lines = read.filter("class IS NOT NULL").select("doc_id", "line", "class")
+    firsts = stored(lines.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first")), "firsts")
+
+    counts = read.filter("class IS NULL").select(F.posexplode("counts").alias("bucket", "n"))
+    counts = counts.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas().set_index("bucket")["n"]
+    rarity = np.log2(1 + counts.reindex(range(WORD_BUCKETS), fill_value=0).to_numpy()).astype(np.uint64)
+    # A fifth of a line's tokens are dealt, and it has hardly more tokens than words.
+    groups = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // 5 // GROUP_TOKENS)
+    dealt = docs.select("text").mapInPandas(
+        _deal(rarity, groups), "group long, met boolean, tokens array<long>, classes array<long>")
+    met = dealt.groupBy("group").applyInPandas(_shared_tokens, "token long, class long")
+    met = stored(met.join(firsts, "class"), "met")
 
     wanted = met.select("first.*").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
-    sets = docs.join(wanted, "doc_id").mapInPandas(_lines(rarity, True), schema).select(
-        "class", "tokens").checkpoint()
+    sets = stored(docs.join(wanted, "doc_id").select("text", "wanted").mapInPandas(
+        _wanted_sets(rarity), "class long, tokens array<long>"), "sets")
 
-    to_head = met.filter("class != head.class").select(
-        F.col("class").alias("x"), F.col("head.class").alias("y")).distinct()
-    settled = _matches(to_head, sets).checkpoint()
-
-    # Lengths, and the places of the shared tokens, rule out most of the other pairs.
-    n, d = SIMILAR
+    # Lengths, and the places of the shared tokens, rule out most pairs.
     size = F.size("tokens")
-    prefix = F.slice("tokens", F.lit(1), (size - F.ceil(size * n / d) + 1).cast("int"))
-    placed = met.join(sets.select("class", size.alias("size"), F.posexplode(prefix).alias("place", "token")),
-                      ["class", "token"])
+    prefixes = sets.select("class", size.alias("size"), F.slice(
+        "tokens", F.lit(1), (size - F.ceil(size * SIMILAR[0] / SIMILAR[1]) + 1).cast("int")).alias("prefix"))
+    placed = stored(met.join(prefixes, "class").select(
+        "token", "class", "first", "size", (F.array_position("prefix", F.col("token")) - 1).alias("place")), "placed")
+    heads = placed.groupBy("token").agg(F.min(F.struct("first", "class", "size", "place")).alias("head"))
+    to_head = stored(placed.join(heads, "token").filter(
+        (F.col("class") != F.col("head.class"))
+        & _fits(F.col("head.size"), F.col("head.place"), F.col("size"), F.col("place"))).select(
+        F.col("class").alias("x"), F.col("head.class").alias("y")).distinct(), "to-head")
+    settled = stored(_matches(to_head, sets), "settled")
+
     left = placed.join(settled, "class", "left_anti").select(
         "token", F.col("class").alias("x"), F.col("size").alias("m"), F.col("place").alias("i"), F.col("first").alias("at"))
-    possible = F.least(F.col("m") - F.col("i"), F.col("size") - F.col("place"))
     others = left.join(placed, "token").filter(
-        (F.col("first") < F.col("at")) & (F.col("size") * d >= F.col("m") * n) & (F.col("m") * d >= F.col("size") * n)
-        & (possible * (n + d) >= (F.col("m") + F.col("size")) * n)).select("x", F.col("class").alias("y")).distinct()
+        (F.col("first") < F.col("at")) & _fits(F.col("m"), F.col("i"), F.col("size"), F.col("place"))).select(
+        "x", F.col("class").alias("y")).distinct()
     settled = settled.unionByName(_matches(others.join(to_head, ["x", "y"], "left_anti"), sets))
 
     firsts = firsts.join(settled.withColumn("again", F.lit(True)), "class", "left")
-    again = lines.select("class", "doc_id", "line").join(firsts, "class").filter("again or struct(doc_id, line) != first")
+    again = lines.join(firsts, "class").filter("again or struct(doc_id, line) != first")
     return again.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
