@@ -1,7 +1,8 @@
 """Line dedup: remove lines that are equal or near-equal to an earlier line.
 
-A line's tokens are its five-word shingles.  Two lines match when the Jaccard
-similarity of their token sets is 0.8 or more.  The join is exact: tokens are
+Lines with the same words in the same order are equal, however short.  A
+longer line's tokens are its five-word shingles, and two lines match when the
+Jaccard similarity of their token sets is 0.8 or more.  The join is exact: tokens are
 ordered by rarity, and matching sets must share one of the first few tokens of
 each, at places and with lengths that still allow the similarity.  Only lines
 that share such a token are compared in full.
@@ -88,25 +89,24 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(values)))
 
 
-def line_classes(words: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of every line that has a shingle, and a hash of its words in order."""
+def line_classes(words: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of every line that has a word, a hash of its words in order, and whether it has a shingle."""
     first, length = _runs(line)
     if not len(first):
-        return line, words
+        return line, words, length > 0
     place = np.arange(len(line)) - np.repeat(first, length)
     classes = _mix(np.add.reduceat(words * _powers(length.max())[place], first))
-    long = length >= SHINGLE_WORDS
-    return line[first[long]], classes[long]
+    return line[first], classes, length >= SHINGLE_WORDS
 
 
 def _read_lines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each line that has a shingle, and last the word counts of the task."""
+    """A row for each line that has a word, and last the word counts of the task."""
     total = np.zeros(WORD_BUCKETS, np.int64)
     for frame in frames:
         for rows, data, counts in _chunks(frame):
             words, at = words_of(data)
             total += np.bincount((words >> np.uint64(48)).astype(np.int64), minlength=WORD_BUCKETS)
-            line, classes = line_classes(words, at)
+            line, classes, _ = line_classes(words, at)
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"].to_numpy()[np.repeat(rows, counts)[line]],
                 "line": line - np.repeat(np.cumsum(counts) - counts, counts)[line],
@@ -126,7 +126,7 @@ def line_tokens(data: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray
     whole = np.flatnonzero(line[:n] == line[SHINGLE_WORDS - 1:])
     if not len(whole):
         return words[:0], whole, words[:0]
-    _, classes = line_classes(words, line)
+    _, classes, long = line_classes(words, line)
     token, rare = np.zeros(len(whole), np.uint64), np.full(len(whole), 63, np.uint64)
     for k in range(SHINGLE_WORDS):
         part = words[whole + k]
@@ -139,7 +139,7 @@ def line_tokens(data: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray
     order = order[np.argsort(line[order].astype(np.uint16 if line[-1] < 1 << 16 else np.int64), kind="stable")]
     token, line_of = token[order], line[order]
     new = np.concatenate([[True], (token[1:] != token[:-1]) | (line_of[1:] != line_of[:-1])])
-    return classes, _runs(line_of[new])[0], token[new]
+    return classes[long], _runs(line_of[new])[0], token[new]
 
 
 def _prefix(size):
@@ -245,8 +245,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Return ``(doc_id, lines)``: the numbers, from 0, of lines that match an earlier one.
 
     Lines are ordered by document id, then by place in the text.  Lines of
-    fewer than five words have no token and are never listed, nor are documents
-    without a repeated line.  NULL and empty texts have no lines; texts are read
+    fewer than five words have no token and match only equal ones.  Blank lines
+    part paragraphs and are never listed, nor are documents without a repeated
+    line.  NULL and empty texts have no lines; texts are read
     whole; rows with equal ids count as one document; an empty table gives an
     empty result.
     """

@@ -131,8 +131,9 @@ def repeats_by_brute_force(texts):
     for i in sorted(texts):
         for n, line in enumerate(texts[i].split("\n")):
             words = WORDS.findall(line)
-            tokens = {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
-            if not tokens:
+            # A line without a shingle is one token, so that only equal lines match it.
+            tokens = {tuple(words[k:k + 5]) for k in range(len(words) - 4)} or {tuple(words)}
+            if not words:
                 continue
             if any(5 * len(tokens & other) >= 4 * len(tokens | other) for other in seen):
                 found[i].append(n)
@@ -146,6 +147,7 @@ def test_repeated_lines_equal_brute_force(spark, docs):
     line = prose(7, 40)
     variants = [" ".join([*line.split()[:k], f"new{k}", *line.split()[k + 1:]]) for k in range(40)]
     texts |= {100 + k: f"{v}\nshort line" for k, v in enumerate(variants)}
+    texts |= {200: "one\n\n \none two three four\none two\n\none", 201: "one  two three four\ntwo one\none two three four five"}
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     want = repeats_by_brute_force(texts)
     assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(df).collect()} == want
