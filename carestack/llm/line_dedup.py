@@ -226,13 +226,13 @@ def _wanted_sets(rarity: np.ndarray):
 
 
 def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The classes ``x`` of ``pairs`` (x, y) whose token set is similar enough to that of ``y``."""
+    """The classes ``x`` of ``pairs`` (x, y) whose token set is similar enough to that of a ``y``, and one such ``y``."""
     a = sets.select(F.col("class").alias("x"), F.col("tokens").alias("a"))
     b = sets.select(F.col("class").alias("y"), F.col("tokens").alias("b"))
     shared = F.size(F.array_intersect("a", "b"))
     union = F.size("a") + F.size("b") - shared
-    return pairs.join(b, "y").join(a, "x").filter(shared * SIMILAR[1] >= union * SIMILAR[0]).select(
-        F.col("x").alias("class")).distinct()
+    return pairs.join(b, "y").join(a, "x").filter(shared * SIMILAR[1] >= union * SIMILAR[0]).groupBy(
+        F.col("x").alias("class")).agg(F.min("y").alias("match"))
 
 
 def _fits(m, i, size, place):
@@ -242,8 +242,10 @@ def _fits(m, i, size, place):
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Return ``(doc_id, lines)``: the numbers, from 0, of lines that match an earlier one.
+    """Return ``(doc_id, lines, matches)``: the numbers, from 0, of lines that match an earlier one.
 
+    ``matches`` has for each of these lines the class of one earlier line that
+    it matches: a hash of that line's words, which is its own if they are equal.
     Lines are ordered by document id, then by place in the text.  Lines of
     fewer than five words have no token and match only equal ones.  Blank lines
     part paragraphs and are never listed, nor are documents without a repeated
@@ -298,9 +300,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "x", F.col("class").alias("y")).distinct()
     settled = settled.unionByName(_matches(others.join(to_head, ["x", "y"], "left_anti"), sets))
 
-    firsts = firsts.join(settled.withColumn("again", F.lit(True)), "class", "left")
-    again = lines.join(firsts, "class").filter("again or struct(doc_id, line) != first")
-    return again.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    equal = F.struct("doc_id", "line") != F.col("first")
+    again = lines.join(firsts.join(settled, "class", "left"), "class").select(
+        "doc_id", "line", F.when(equal, F.col("class")).otherwise(F.col("match")).alias("match"))
+    again = again.filter("match IS NOT NULL").groupBy("doc_id", "line").agg(F.min("match").alias("match"))
+    found = again.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("line", "match"))).alias("found"))
+    return found.select("doc_id", F.col("found.line").alias("lines"), F.col("found.match").alias("matches"))
 
 
 def without_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -318,7 +323,15 @@ def without_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     return joined.select(*[value(c).alias(c) for c in docs.columns])
 
 
+def lines_by_document(docs: DataFrame) -> DataFrame:
+    """``repeated_lines`` with their number, and a row also for each document that has none."""
+    found = repeated_lines(docs).withColumnRenamed("doc_id", "id")
+    listed = lambda name: F.coalesce(name, F.array()).alias(name)
+    every = docs.select("doc_id").distinct().join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    return every.select("doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("n_repeated"),
+                        listed("lines"), listed("matches"))
+
+
 def document_repeats(spark, sf_dir: str) -> DataFrame:
-    """List the repeated lines of every document that has any."""
-    found = repeated_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return found.select("doc_id", F.size("lines").cast("bigint").alias("n_repeated"), "lines")
+    """List the repeated lines of every document, and what each of them matches."""
+    return lines_by_document(spark.read.parquet(f"{sf_dir}/documents.parquet"))

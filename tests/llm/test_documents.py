@@ -155,6 +155,18 @@ def test_repeated_lines_equal_brute_force(spark, docs):
     assert cut == {i: "\n".join(x for n, x in enumerate(t.split("\n")) if n not in want.get(i, ())) for i, t in texts.items()}
 
 
+def test_every_document_has_a_row_and_every_repeat_a_match(spark):
+    line = prose(8, 40)
+    near, other = f"{line} end", prose(9, 40)
+    rows = [(1, f"{line}\nshort"), (2, f"{other}\n{near}"), (3, f"{near}\n{other}\nshort"), (4, None), (None, "alone")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    hashes = {t: int(line_dedup.line_classes(*line_dedup.words_of(t.encode()))[1].view(np.int64)[0])
+              for t in (line, near, other, "short")}
+    found = {r.doc_id: (r.n_repeated, r.lines, r.matches) for r in line_dedup.lines_by_document(df).collect()}
+    assert found == {1: (0, [], []), 2: (1, [1], [hashes[line]]), 4: (0, [], []), None: (0, [], []),
+                     3: (3, [0, 1, 2], [hashes[near], hashes[other], hashes["short"]])}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, 1 + i % 50, ("b", "a", "c", None)[min(3, i % 10)] if i % 10 < 4 else "a") for i in range(4000)]
     df = spark.createDataFrame(rows, "doc_id long, size long, source string")
