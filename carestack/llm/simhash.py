@@ -18,7 +18,7 @@ from itertools import batched
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestack.llm.links import forest
@@ -141,6 +141,19 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, shard_size: i
         search, "a long, b long")
 
 
+def _fingerprints(docs: DataFrame, key: Column, text: str, shingle_words: int) -> DataFrame:
+    """``key`` and the fingerprint ``fp`` of every row."""
+    checkpoint_root(docs.sparkSession)
+    printer = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle_words)).astype("int64"), "long")
+    return docs.select(key, printer(F.col(text)).alias("fp")).checkpoint()
+
+
+def _with_components(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Distinct fingerprints with their ``component``, which is NULL where no other is near."""
+    linked = connected_components(link_fingerprints(distinct.select("fp"), max_bits))
+    return distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Return ``(id, fingerprint, component_id)``, one row per row of ``docs``.
@@ -151,12 +164,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     blank texts have fingerprint 0 and link like any other; a NULL id keeps
     its row and gives its component no name; an empty table stays empty.
     """
-    checkpoint_root(docs.sparkSession)
-    printer = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle_words)).astype("int64"), "long")
-    prints = docs.select(F.col(id_column).alias("id"), printer(F.col(text)).alias("fp")).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("id").alias("first"))
-    linked = connected_components(link_fingerprints(distinct.select("fp"), max_bits))
-    named = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
+    prints = _fingerprints(docs, F.col(id_column).alias("id"), text, shingle_words)
+    named = _with_components(prints.groupBy("fp").agg(F.min("id").alias("first")), max_bits)
     heads = named.filter("component is not null").groupBy("component").agg(F.min("first").alias("head"))
     heads = named.join(heads, "component", "left").select("fp", F.coalesce("head", "first").alias("component_id"))
     return prints.join(heads, "fp").select(
@@ -164,9 +173,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents that have the smallest id of their near-duplicate group, as they came."""
-    kept = near_duplicates(docs).filter("doc_id = component_id or component_id is null")
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each near-duplicate group, as it came.
+
+    Groups follow from the texts alone: different texts that share an id, or
+    have none, each stay.  A document without an id stays only where no other
+    of its group has one.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key")
+    prints = _fingerprints(docs, key, "text", SHINGLE_WORDS)
+    first = F.min(F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")).alias("first")
+    named = _with_components(prints.groupBy("fp").agg(first), MAX_BITS)
+    kept = named.groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first")).select("first.key")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key)
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def simhash_components(spark, sf_dir: str) -> DataFrame:

@@ -126,6 +126,13 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
 
 
+def test_texts_that_share_an_id_or_have_none_stay(spark):
+    a, b, c, d = (prose(60 + i, 80) for i in range(4))
+    rows = [(None, a), (None, b), (None, a), (7, c), (7, d), (8, c), (None, d)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == sorted([(0, a), (0, b), (7, c), (7, d)])
+
+
 def repeats_by_brute_force(texts):
     seen, found = [], collections.defaultdict(list)
     for i in sorted(texts):
