@@ -1,14 +1,15 @@
 """Byte-level BPE encoding and decoding by a pair occurrence index.
 
-The distinct pieces of many texts are encoded side by side.  An index holds, for
-every position in them, the merge rank of the pair of tokens that stands there.
-Ranks are applied in ascending order: pieces don't touch each other, so each
-sweep takes the lowest active rank of every piece at once, merges its pair at
-all the positions where it stands, and updates the index beside them.
+The distinct words of many texts are encoded side by side.  An index maps every
+mergeable pair of neighbouring tokens to all the positions where it stands.  The
+ranks that are active are applied in ascending order, each at all of its
+positions at once, and the pairs that a merge makes beside it join the lists of
+their own ranks.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import re
@@ -30,8 +31,10 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # each word can be encoded with the space before it, apart from its text.
 WIDE_GAP = re.compile(r"\s\s")
 # Words and pieces that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
-NO_MERGE = 1 << 40
+REMEMBERED = 1_000_000
+# Characters of text whose words are indexed together.
+INDEXED = 32_000_000
+NO_MERGE = 1 << 30
 
 
 def byte_letters() -> dict[str, int]:
@@ -41,6 +44,12 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 class PairIndexEncoder:
     """Encoder and decoder for the vocabulary of a byte-level BPE tokenizer file."""
 
@@ -58,52 +67,73 @@ class PairIndexEncoder:
                 self.tokens[i] = bytes(letters[c] for c in token)
         for token, i in self.special.items():
             self.tokens[i] = token.encode()
-        self.of_byte = np.zeros(256, np.int64)
+        self.of_byte = np.zeros(256, np.int32)
         for letter, byte in letters.items():
             self.of_byte[byte] = vocab[letter]
-        pairs = np.array([(vocab[a] << 32) | vocab[b] for a, b in merges], np.int64)
-        self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        self.joined = [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]
+        pairs = np.array([(a << 32) | b for a, b, _ in self.joined], np.int64)
         self.by_pair = np.argsort(pairs)
         self.pairs = pairs[self.by_pair]
+        every = np.arange(1 << 16)
+        self.of_bytes = self._ranks(self.of_byte[every >> 8], self.of_byte[every & 255])
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def _ranks(self, token: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Merge ranks of the pairs that start at some positions; NO_MERGE where none joins them."""
-        end = np.minimum(at + 1, len(token) - 1)
-        pair = (token[at] << 32) | token[end]
+    def _ranks(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Merge ranks of pairs of tokens; NO_MERGE where nothing joins them."""
+        pair = (first.astype(np.int64) << 32) | second
         found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        joins = (self.pairs[found] == pair) & (piece[at] == piece[end]) & (end > at)
-        return np.where(joins, self.by_pair[found], NO_MERGE)
-
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Token ids of each piece, packed as little-endian 32-bit integers."""
-        raw = [p.encode() for p in pieces]
-        token = self.of_byte[np.frombuffer(b"".join(raw), np.uint8)]
-        piece = np.repeat(np.arange(len(raw)), [len(r) for r in raw])
-        rank = self._ranks(token, piece, np.arange(len(token)))
-        done = [(piece[:0], token[:0])]
-        while len(token):
-            starts = np.flatnonzero(np.diff(piece, prepend=-1))
-            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(token))))
-            active = lowest != NO_MERGE
-            done.append((piece[~active], token[~active]))
-            token, piece, rank, lowest = token[active], piece[active], rank[active], lowest[active]
-            at = np.flatnonzero(rank == lowest)
-            # In a run of equal tokens every other pair is taken, from the left.
-            run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-            at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0]
-            token[at] = self.merged[rank[at]]
-            left = np.ones(len(token), bool)
-            left[at + 1] = False
-            token, piece, rank = token[left], piece[left], rank[left]
-            at -= np.arange(len(at))
-            beside = np.concatenate([at, at[at > 0] - 1])
-            rank[beside] = self._ranks(token, piece, beside)
-        piece, token = map(np.concatenate, zip(*done))
-        packed = token[np.argsort(piece, kind="stable")].astype("<u4").tobytes()
-        ends = (np.cumsum(np.bincount(piece, minlength=len(raw))) * 4).tolist()
-        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+        return np.where(self.pairs[found] == pair, self.by_pair[found], NO_MERGE)
+
+    def merge(self, data: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of pieces that lie end to end in ``data``, and the byte at which each token starts."""
+        n = len(data)
+        # One place after the end stands for "nothing there".
+        code = np.frombuffer(data, np.uint8)
+        token = np.append(self.of_byte[code], np.int32(-1))
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+        ends = np.cumsum(lengths)
+        after[ends - 1], before[ends - lengths] = n, n
+        index: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def note(at: np.ndarray, rank: np.ndarray) -> None:
+            """Add the pairs that start at some positions to the lists of their ranks."""
+            found = np.flatnonzero(rank != NO_MERGE)
+            if not len(found):
+                return
+            entry = _distinct((rank[found] << 32) | at[found])
+            rank, at = entry >> 32, (entry & 0xFFFFFFFF).astype(np.int32)
+            cuts = [0, *(np.flatnonzero(rank[1:] != rank[:-1]) + 1).tolist(), len(at)]
+            for r, start, end in zip(rank[cuts[:-1]].tolist(), cuts, cuts[1:]):
+                if r not in index:
+                    index[r] = []
+                    heapq.heappush(active, r)
+                index[r].append(at[start:end])
+
+        at = np.flatnonzero(after[:n] < n)
+        note(at, self.of_bytes[(code[at].astype(np.int32) << 8) | code[at + 1]])
+        while active:
+            rank = heapq.heappop(active)
+            first, second, new = self.joined[rank]
+            lists = index.pop(rank)
+            at = lists[0] if len(lists) == 1 else _distinct(np.concatenate(lists))
+            at = at[(token[at] == first) & (token[after[at]] == second)]
+            if first == second and len(at) > 1:
+                # In a run of equal tokens every other pair is taken, from the left.
+                run = np.flatnonzero(np.append(True, after[at[:-1]] != at[1:]))
+                at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0]
+            if not len(at):
+                continue
+            gone = after[at]
+            token[at], token[gone] = new, -1
+            beyond = after[gone]
+            after[at], before[beyond] = beyond, at
+            left = before[at]
+            beside = np.concatenate([left[left < n], at[beyond < n]])
+            note(beside, self._ranks(token[beside], token[after[beside]]))
+        start = np.flatnonzero(token[:n] >= 0)
+        return token[start], start
 
     def _remember(self, texts: list[str]) -> None:
         """Encode the words and pieces of some texts that were not seen before."""
@@ -111,19 +141,30 @@ class PairIndexEncoder:
             self.words.clear()
             self.pieces.clear()
         words: set[str] = set()
-        loose: list[str] = []
+        pieces: set[str] = set()
         for text in texts:
             if WIDE_GAP.search(text):
-                loose.append(text)
+                pieces.update(PIECES.findall(text))
             else:
                 first, *others = text.split(" ")
-                loose.append(first)
+                pieces.update(PIECES.findall(first))
                 words.update(others)
-        cut = {w: PIECES.findall(" " + w) for w in words.difference(self.words)}
-        new = {p for some in chain(cut.values(), map(PIECES.findall, loose)) for p in some}
-        new = list(new.difference(self.pieces))
-        self.pieces.update(zip(new, self.encode_pieces(new)))
-        self.words.update((w, b"".join([self.pieces[p] for p in some])) for w, some in cut.items())
+        new_words, new_pieces = list(words.difference(self.words)), list(pieces.difference(self.pieces))
+        spaced = " ".join(["", *new_words])
+        raw = list(map(str.encode, chain(PIECES.findall(spaced), new_pieces)))
+        if not raw:
+            return
+        data, lengths = b"".join(raw), np.fromiter(map(len, raw), np.int64, len(raw))
+        token, start = self.merge(data, lengths)
+        # Words hold no space, so each one starts where its own space stands.
+        split = len(spaced.encode())
+        starts = np.flatnonzero(np.frombuffer(data, np.uint8, split) == 32)
+        starts = np.concatenate([starts, (np.cumsum(lengths) - lengths)[len(raw) - len(new_pieces):]])
+        cuts = (np.append(np.searchsorted(start, starts), len(token)) * 4).tolist()
+        packed = token.astype("<u4").tobytes()
+        ids = [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+        self.words.update(zip(new_words, ids))
+        self.pieces.update(zip(new_pieces, ids[len(new_words):]))
 
     def _encode_known(self, text: str) -> bytes:
         if WIDE_GAP.search(text):
@@ -158,7 +199,7 @@ def _shared(spark, tokenizer_file: str) -> str:
     return tokenizer_file.rsplit("/", 1)[-1]
 
 
-def _small_batches(texts: pd.Series, characters: int = 10_000_000) -> Iterator[list[str]]:
+def _small_batches(texts: pd.Series, characters: int = INDEXED) -> Iterator[list[str]]:
     batch, size = [], 0
     for text in texts:
         batch.append(text or "")
