@@ -188,18 +188,19 @@ class PairIndexEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(name: str) -> PairIndexEncoder:
+def encoder(name: str) -> PairIndexEncoder:
+    """The encoder of a tokenizer file that was shared under this name."""
     with open(SparkFiles.get(name), encoding="utf-8") as file:
         return PairIndexEncoder(file.read())
 
 
-def _shared(spark, tokenizer_file: str) -> str:
+def share_tokenizer(spark, tokenizer_file: str) -> str:
     """Ship the tokenizer file to every executor and return the name to find it by."""
     spark.sparkContext.addFile(tokenizer_file)
     return tokenizer_file.rsplit("/", 1)[-1]
 
 
-def _small_batches(texts: pd.Series, characters: int = INDEXED) -> Iterator[list[str]]:
+def small_batches(texts: pd.Series, characters: int = INDEXED) -> Iterator[list[str]]:
     batch, size = [], 0
     for text in texts:
         batch.append(text or "")
@@ -217,20 +218,20 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", into: s
     texts have no ids; a text of any length is encoded whole; a column named
     ``into`` is replaced; an empty table stays empty.
     """
-    name = _shared(df.sparkSession, tokenizer_file)
+    name = share_tokenizer(df.sparkSession, tokenizer_file)
 
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids for part in _small_batches(texts) for ids in _encoder(name).encode(part)], dtype=object)
+        return pd.Series([ids for part in small_batches(texts) for ids in encoder(name).encode(part)], dtype=object)
 
     return df.withColumn(into, F.pandas_udf(encode, T.BinaryType())(F.col(text)))
 
 
 def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the text of packed token ids; NULL ids give NULL."""
-    name = _shared(df.sparkSession, tokenizer_file)
+    name = share_tokenizer(df.sparkSession, tokenizer_file)
 
     def decode(packed: pd.Series) -> pd.Series:
-        return packed.map(lambda x: None if x is None else _encoder(name).decode(x)).astype(object)
+        return packed.map(lambda x: None if x is None else encoder(name).decode(x)).astype(object)
 
     return df.withColumn(into, F.pandas_udf(decode, T.StringType())(F.col(ids)))
 
