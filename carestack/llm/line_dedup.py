@@ -19,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestack.session import work_folder
@@ -99,19 +100,22 @@ def line_classes(words: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.nd
     return line[first], classes, length >= SHINGLE_WORDS
 
 
-def _read_lines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each line that has a word, and last the word counts of the task."""
-    total = np.zeros(WORD_BUCKETS, np.int64)
-    for frame in frames:
-        for rows, data, counts in _chunks(frame):
+    total, none = np.zeros(WORD_BUCKETS, np.int64), None
+    for batch in batches:
+        key, none = batch["key"], batch["key"].take(pa.array([None], pa.int32()))
+        for rows, data, counts in _chunks(pd.DataFrame({"text": batch["text"].to_pylist()})):
             words, at = words_of(data)
             total += np.bincount((words >> np.uint64(48)).astype(np.int64), minlength=WORD_BUCKETS)
             line, classes, _ = line_classes(words, at)
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"].to_numpy()[np.repeat(rows, counts)[line]],
-                "line": line - np.repeat(np.cumsum(counts) - counts, counts)[line],
-                "class": pd.array(classes.view(np.int64), "Int64"), "counts": _lists([None] * len(line))})
-    yield pd.DataFrame({"doc_id": [None], "line": [-1], "class": pd.array([None], "Int64"), "counts": _lists([total])})
+            place = line - np.repeat(np.cumsum(counts) - counts, counts)[line]
+            yield pa.RecordBatch.from_pydict({
+                "key": key.take(pa.array(np.repeat(rows, counts)[line])), "line": pa.array(place, pa.int32()),
+                "class": pa.array(classes.view(np.int64)), "counts": pa.nulls(len(line), pa.list_(pa.int64()))})
+    if none is not None:
+        yield pa.RecordBatch.from_pydict({"key": none, "line": pa.array([-1], pa.int32()), "class": pa.nulls(1, pa.int64()),
+                                          "counts": pa.array([total], pa.list_(pa.int64()))})
 
 
 def line_tokens(data: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -241,17 +245,24 @@ def _fits(m, i, size, place):
     return (size * d >= m * n) & (m * d >= size * n) & (F.least(m - i, size - place) * (n + d) >= (m + size) * n)
 
 
+def document_key(text: str = "text") -> Column:
+    """What tells documents apart: the id and a hash of the text."""
+    return F.struct("doc_id", F.xxhash64(text).alias("text_hash"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Return ``(doc_id, lines, matches)``: the numbers, from 0, of lines that match an earlier one.
+    """Return ``(key, lines, matches)``: the numbers, from 0, of lines that match an earlier one.
 
     ``matches`` has for each of these lines the class of one earlier line that
     it matches: a hash of that line's words, which is its own if they are equal.
-    Lines are ordered by document id, then by place in the text.  Lines of
+    ``key`` is that of ``document_key``, so different texts are different
+    documents also where they share an id or have none; rows equal in both are
+    one document, and keep its lines each.  Lines are ordered by document id,
+    NULL first, then by text hash and place in the text.  Lines of
     fewer than five words have no token and match only equal ones.  Blank lines
     part paragraphs and are never listed, nor are documents without a repeated
     line.  NULL and empty texts have no lines; texts are read
-    whole; rows with equal ids count as one document; an empty table gives an
-    empty result.
+    whole; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "line-dedup")
@@ -260,11 +271,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    docs = docs.select("doc_id", "text")
-    key = docs.schema["doc_id"].dataType.simpleString()
-    read = stored(docs.mapInPandas(_read_lines, f"doc_id {key}, line int, class long, counts array<long>"), "lines")
-    lines = read.filter("class IS NOT NULL").select("doc_id", "line", "class")
-    firsts = stored(lines.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first")), "firsts")
+    docs = docs.select(document_key().alias("key"), "text")
+    key = docs.schema["key"].dataType.simpleString()
+    read = stored(docs.mapInArrow(_read_lines, f"key {key}, line int, class long, counts array<long>"), "lines")
+    lines = read.filter("class IS NOT NULL").select("key", "line", "class")
+    firsts = stored(lines.groupBy("class").agg(
+        F.min(F.struct("key", "line")).alias("first"), F.count("*").alias("lines")), "firsts")
 
     counts = read.filter("class IS NULL").select(F.posexplode("counts").alias("bucket", "n"))
     counts = counts.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas().set_index("bucket")["n"]
@@ -274,10 +286,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     dealt = docs.select("text").mapInPandas(
         _deal(rarity, groups), "group long, met boolean, tokens array<long>, classes array<long>")
     met = dealt.groupBy("group").applyInPandas(_shared_tokens, "token long, class long")
-    met = stored(met.join(firsts, "class"), "met")
+    met = stored(met.join(firsts.drop("lines"), "class"), "met")
 
-    wanted = met.select("first.*").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
-    sets = stored(docs.join(wanted, "doc_id").select("text", "wanted").mapInPandas(
+    wanted = met.select("first.*").distinct().groupBy("key").agg(F.collect_list("line").alias("wanted"))
+    sets = stored(docs.join(wanted, "key").select("text", "wanted").mapInPandas(
         _wanted_sets(rarity), "class long, tokens array<long>"), "sets")
 
     # Lengths, and the places of the shared tokens, rule out most pairs.
@@ -300,12 +312,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "x", F.col("class").alias("y")).distinct()
     settled = settled.unionByName(_matches(others.join(to_head, ["x", "y"], "left_anti"), sets))
 
-    equal = F.struct("doc_id", "line") != F.col("first")
-    again = lines.join(firsts.join(settled, "class", "left"), "class").select(
-        "doc_id", "line", F.when(equal, F.col("class")).otherwise(F.col("match")).alias("match"))
-    again = again.filter("match IS NOT NULL").groupBy("doc_id", "line").agg(F.min("match").alias("match"))
-    found = again.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("line", "match"))).alias("found"))
-    return found.select("doc_id", F.col("found.line").alias("lines"), F.col("found.match").alias("matches"))
+    # Stored first, so that the join can split a class that very many lines are in.
+    known = stored(firsts.join(settled, "class", "left").filter("lines > 1 OR match IS NOT NULL").drop("lines"), "known")
+    later = F.struct("key", "line") != F.col("first")
+    again = lines.join(known, "class").select(
+        "key", "line", F.when(later, F.col("class")).otherwise(F.col("match")).alias("match"))
+    found = again.filter("match IS NOT NULL").groupBy("key").agg(
+        F.array_sort(F.collect_set(F.struct("line", "match"))).alias("found"))
+    return found.select("key", F.col("found.line").alias("lines"), F.col("found.match").alias("matches"))
 
 
 def without_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -314,21 +328,19 @@ def without_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     Documents without a repeated line keep their text to the letter; a document
     that loses all of its lines stays, with an empty text.
     """
-    found = repeated_lines(docs.select("doc_id", F.col(text).alias("text")))
-    found = found.select(F.col("doc_id").alias("id"), F.col("lines").alias("cut"))
-    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("key"))
-    joined = packed.join(found, F.col("key").eqNullSafe(F.col("id")), "left")
+    found = repeated_lines(docs.select("doc_id", F.col(text).alias("text"))).select("key", F.col("lines").alias("cut"))
+    packed = docs.select(F.struct(*docs.columns).alias("row"), document_key(text).alias("key"))
+    joined = packed.join(found, "key", "left")
     kept = F.array_join(F.filter(F.split(F.col("row")[text], "\n"), lambda _, i: ~F.array_contains("cut", i)), "\n")
     value = lambda c: F.when(F.col("cut").isNull(), F.col("row")[c]).otherwise(kept) if c == text else F.col("row")[c]
     return joined.select(*[value(c).alias(c) for c in docs.columns])
 
 
 def lines_by_document(docs: DataFrame) -> DataFrame:
-    """``repeated_lines`` with their number, and a row also for each document that has none."""
-    found = repeated_lines(docs).withColumnRenamed("doc_id", "id")
+    """``repeated_lines`` by ``doc_id``, with their number, and a row also for each document that has none."""
     listed = lambda name: F.coalesce(name, F.array()).alias(name)
-    every = docs.select("doc_id").distinct().join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-    return every.select("doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("n_repeated"),
+    every = docs.select(document_key().alias("key")).distinct().join(repeated_lines(docs), "key", "left")
+    return every.select("key.doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("n_repeated"),
                         listed("lines"), listed("matches"))
 
 

@@ -35,16 +35,27 @@ INDEX = ("page_id long, url string, record_type string, refers_to long, payload_
 RECORDS = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.UUID(int=page_id & (1 << 128) - 1)}>"
+# Names records of pages without an id.
+NO_PAGE = 1 << 127
 
 
-def page_of(identifier: str) -> int:
+def record_id(page_id: int | None) -> str:
+    return f"<urn:uuid:{uuid.UUID(int=NO_PAGE if page_id is None else page_id & (1 << 128) - 1)}>"
+
+
+def page_of(identifier: str) -> int | None:
     number = uuid.UUID(identifier.strip("<>")).int
-    return number - (1 << 128) if number >> 127 else number
+    return None if number == NO_PAGE else number - (1 << 128) if number >> 127 else number
+
+
+def _frame(rows: list[tuple], ddl: str) -> pd.DataFrame:
+    """Rows as columns of a schema, with whole numbers kept exact also beside missing ones."""
+    fields = [field.split() for field in ddl.split(", ")]
+    return pd.DataFrame({name: pd.Series([row[i] for row in rows], dtype="Int64" if kind == "long" else object)
+                         for i, (name, kind) in enumerate(fields)})
 
 
-def pack_record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def pack_record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One compressed record; a revisit keeps the HTTP header of its payload, but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
@@ -88,12 +99,19 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     """Write a record per row of ``pages`` (page_id, url, html) and return the stored index.
 
     Archives lie in ``folder/archives``, the index in ``folder/index``.  A NULL
-    html is an empty payload and a NULL URL an empty one.  Page ids name the
-    records, so they must be there and differ.  An empty table writes an empty index.
+    html is an empty payload and a NULL URL an empty one.  Pages without an id
+    revisit a page that has one, where the payload is equal, and else keep
+    theirs, as do all pages that share the largest id.  An empty table writes
+    an empty index.
     """
+    # Stored first, so that the join can split a payload that very many pages have.
+    shared_payloads(pages).write.parquet(f"{folder}/shared")
+    shared = pages.sparkSession.read.parquet(f"{folder}/shared")
+    refers_to = F.when(~F.col("keeper").eqNullSafe(F.col("page_id")), F.col("keeper"))
+    # Ids travel as text, as whole numbers beside missing ones would lose digits.
     marked = pages.select("page_id", "url", "html", F.sha1(_payload(F.col("html"))).alias("digest")).join(
-        shared_payloads(pages), "digest", "left").select(
-        "page_id", "url", "html", "digest", F.when(F.col("keeper") != F.col("page_id"), F.col("keeper")).alias("refers_to"))
+        shared, "digest", "left").select(F.col("page_id").cast("string"), "url", "html", "digest",
+                                         refers_to.cast("string").alias("refers_to"))
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -107,14 +125,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
                         out.close()
                     name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{root}/archives/{name}", compression=None)
-                refers_to = None if pd.isna(refers_to) else int(refers_to)
+                page_id, refers_to = (None if i is None else int(i) for i in (page_id, refers_to))
                 packed = pack_record(page_id, url or "", (html or "").encode(), digest, refers_to, date)
                 out.write(packed)
                 rows.append((page_id, url, "response" if refers_to is None else "revisit", refers_to, digest,
                              name, offset, len(packed)))
                 offset += len(packed)
-            columns = [c.split()[0] for c in INDEX.split(", ")]
-            yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+            yield _frame(rows, INDEX)
         if out is not None:
             out.close()
 
@@ -143,13 +160,12 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
     """
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
-        columns = [c.split()[0] for c in RECORDS.split(", ")]
         places = (place for frame in frames for place in frame.itertuples(index=False, name=None))
         for name, start, end, parts in joined_ranges(places):
             with store.open_input_file(f"{root}/archives/{name}") as file:
                 data = file.read_at(end - start, start)
-            rows = pd.DataFrame([unpack_record(data[at:at + n]) for at, n in parts], columns=columns)
-            yield (rows if with_payload else rows.assign(payload=None)).astype({"refers_to": "Int64"})
+            rows = _frame([unpack_record(data[at:at + n]) for at, n in parts], RECORDS)
+            yield rows if with_payload else rows.assign(payload=None)
 
     # Tasks are dealt by what there is to read, not by the size of the index.
     tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES

@@ -157,7 +157,7 @@ def test_repeated_lines_equal_brute_force(spark, docs):
     texts |= {200: "one\n\n \none two three four\none two\n\none", 201: "one  two three four\ntwo one\none two three four five"}
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     want = repeats_by_brute_force(texts)
-    assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(df).collect()} == want
+    assert {r.key.doc_id: r.lines for r in line_dedup.repeated_lines(df).collect()} == want
     cut = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(df).collect()}
     assert cut == {i: "\n".join(x for n, x in enumerate(t.split("\n")) if n not in want.get(i, ())) for i, t in texts.items()}
 
@@ -174,6 +174,21 @@ def test_every_document_has_a_row_and_every_repeat_a_match(spark):
                      3: (3, [0, 1, 2], [hashes[near], hashes[other], hashes["short"]])}
 
 
+def test_texts_without_an_id_of_their_own_keep_their_lines(spark):
+    """Ids that are shared, missing or too large for a float, and a row that comes twice."""
+    big = 2**60 + 3
+    shared, near = prose(11, 30), prose(12, 30)
+    texts = [(7, f"alone {i}\n{shared}\nonly in {i}") for i in range(3)] + [(None, f"{shared}\nnobody {i}") for i in range(3)]
+    texts += [(None, f"{near} one"), (big, f"{near} two\nbig"), (big + 1, "again"), (big + 1, "again")]
+    df = spark.createDataFrame([(i, t, "clash") for i, t in texts], "doc_id long, text string, key string")
+    kept = [(r.doc_id, r.text) for r in line_dedup.without_repeated_lines(df).collect()]
+    assert len(kept) == len(texts)
+    left = collections.Counter(line for _, text in kept for line in text.split("\n"))
+    assert left == collections.Counter([*(f"alone {i}" for i in range(3)), *(f"only in {i}" for i in range(3)), shared,
+                                        *(f"nobody {i}" for i in range(3)), f"{near} one", "big", "again", "again"])
+    assert (big, "big") in kept
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, 1 + i % 50, ("b", "a", "c", None)[min(3, i % 10)] if i % 10 < 4 else "a") for i in range(4000)]
     df = spark.createDataFrame(rows, "doc_id long, size long, source string")

@@ -97,6 +97,19 @@ def test_archives_round_trip(spark):
     assert warc.write_archives(df.limit(0), f"{folder}-empty").count() == 0
 
 
+def test_page_ids_stay_exact(spark):
+    """Ids above those that a float can tell apart, missing ones, and one that two pages share."""
+    big, body = 2**60 + 3, "x" * warc.MIN_SHARED_BYTES
+    rows = [(big, body), (big - 1, body), (-5, body), (None, body), (None, "small"), (big + 2, "other"), (big + 2, body * 2)]
+    df = spark.createDataFrame([(i, "http://a.b/", h) for i, h in rows], "page_id long, url string, html string").coalesce(1)
+    folder = f"file://{work_folder(spark, 'warc-ids')}"
+    found = warc.read_records(warc.write_archives(df, folder), folder).collect()
+    key = lambda row: tuple((x is not None, x or 0) for x in row)
+    assert sorted(((r.page_id, r.refers_to, r.payload_bytes) for r in found), key=key) == sorted([
+        (big, None, 1000), (big - 1, big, 1000), (-5, big, 1000), (None, big, 1000), (None, None, 5), (big + 2, None, 5),
+        (big + 2, None, 2000)], key=key)
+
+
 def test_near_ranges_are_read_together():
     places = [("a", 0, 10), ("a", 10, 5), ("a", 15 + warc.GAP_BYTES + 1, 5), ("b", 0, 7), ("b", 7, warc.READ_BYTES)]
     assert [(f, s, e, len(p)) for f, s, e, p in warc.joined_ranges(iter(places))] == [
