@@ -47,6 +47,11 @@ def run_id_for(run_ts: datetime) -> str:
     return (as_utc(run_ts).astimezone(timezone.utc) + RUN_ID_OFFSET).strftime(RUN_ID_FORMAT)
 
 
+def run_time_of(run_id: Column) -> Column:
+    """The instant that a run folder's name stands for."""
+    return F.to_timestamp(F.concat(run_id, F.lit("+0530")), "yyyyMMdd_HHmmssZ")
+
+
 def ts_literal(ts: datetime) -> Column:
     """A timestamp literal for an instant, independent of the session zone."""
     return F.lit(as_utc(ts)).cast("timestamp")

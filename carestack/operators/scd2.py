@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from carestack.functions.temporal import END_OF_TIME, ts_literal
 from carestack.functions.text import NULL_TOKEN
-from carestack.operators.prefix import prefix_sum
+from carestack.operators.carry import carry
+from carestack.operators.prefix import lay_out, prefix_sum
 from carestack.tables import AUDIT_COLUMNS
 
 
@@ -172,6 +173,36 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], run_ts
     return closed_before.unionByName(merged)
 
 
+def history_from_snapshots(rows: DataFrame, keys: Sequence[str], run_time: str,
+                           partitions: int | None = None) -> DataFrame:
+    """Rebuild a history from full snapshots that were written without merging.
+
+    ``rows`` holds the rows of all snapshots, each with the time of its run in
+    ``run_time``.  A key's first row, and each later one that differs from the
+    row before it, opens a version at its run; the version ends where the next
+    one starts.  A key that a snapshot lacks stays as it was.  Two different
+    rows of one key in one run stop the job.
+    """
+    keys = list(keys)
+    cols = [c for c in business_columns(rows) if c != run_time]
+    rows = rows.select(*cols, "source_file", F.col(run_time).alias("__run"))
+    ordered = lay_out(rows, [*keys, "__run"], partitions)
+    compared = carry(ordered, keys, [*cols, "__run"], "__before")
+    opened = compared.where(F.col("__before").isNull() | _differs(cols, cols, old_prefix="__before."))
+    conflict = F.col("__before.__run") == F.col("__run")
+    start = F.when(conflict, F.raise_error(F.lit("a run has two different rows for one key")).cast("timestamp")
+                   ).otherwise(F.col("__run"))
+    opened = opened.withColumn("__run", start).drop("__before")
+
+    latest_first = lay_out(opened, [*[F.col(k) for k in keys], F.col("__run").desc()], partitions)
+    versions = carry(latest_first, keys, ["__run"], "__next")
+    end = F.col("__next.__run")
+    return versions.select(*cols, "source_file", F.col("__run").alias("ingestion_time"),
+                           F.col("__run").alias("effective_date"),
+                           F.coalesce(end, ts_literal(END_OF_TIME)).alias("end_date"),
+                           end.isNull().alias("is_current"))
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     """Every version whose ``is_current`` is true, unchanged."""
     return history.where(F.col("is_current"))
