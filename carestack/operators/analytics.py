@@ -172,6 +172,12 @@ def top_codes_per_category(observations: DataFrame, top: int = 5) -> DataFrame:
         F.col("rows").cast("bigint").alias("rows"), (F.col("rows") / F.col("__total")).alias("share"))
 
 
+def _join_with_null(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Inner join on ``key`` in which NULL matches NULL."""
+    named = other.withColumnRenamed(key, "__other")
+    return df.join(named, F.col(key).eqNullSafe(F.col("__other"))).drop("__other")
+
+
 def exact_median_by(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values
     for an even count).
@@ -185,7 +191,7 @@ def exact_median_by(df: DataFrame, key: str, value: str, name: str) -> DataFrame
     cum = prefix_sum(counts, [key, value], "__c", "__cum")
     per_key = cum.groupBy(key).agg(F.min(F.col("__cum") - F.col("__c")).alias("__base"),
                                    F.sum("__c").alias("__n"))
-    located = cum.join(per_key, key).withColumn("__pos", F.col("__cum") - F.col("__base"))
+    located = _join_with_null(cum, per_key, key).withColumn("__pos", F.col("__cum") - F.col("__base"))
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.floor(F.col("__n") / 2) + 1
     return located.groupBy(key).agg(
@@ -196,9 +202,10 @@ def exact_median_by(df: DataFrame, key: str, value: str, name: str) -> DataFrame
 def observation_value_outliers(observations: DataFrame, threshold: float = 5.0) -> DataFrame:
     num = numeric_readings(observations)
     med = exact_median_by(num, "code", "v", "median")
-    dev = num.join(med, "code").withColumn("__d", F.abs(F.col("v") - F.col("median")))
+    dev = _join_with_null(num, med, "code").withColumn("__d", F.abs(F.col("v") - F.col("median")))
     mad = exact_median_by(dev, "code", "__d", "mad")
-    scored = dev.join(mad, "code").where((F.col("mad") > 0) & (F.col("__d") > threshold * F.col("mad")))
+    scored = _join_with_null(dev, mad, "code").where(
+        (F.col("mad") > 0) & (F.col("__d") > threshold * F.col("mad")))
     return scored.select("patient", "encounter", "date", "code", F.col("v").alias("value"),
                          "median", "mad", (F.col("__d") / F.col("mad")).alias("score"))
 

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carestack.operators import scd2
+from carestack.operators.coverage import coverage_history
 from carestack.plans.cleanse_jobs import cleansed_table, patient_batch
 from carestack.session import DEFAULT_RUN_TS, UTC, ensure_utc
 from carestack.tables import read_table
@@ -71,6 +72,38 @@ def scd2_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     return scd2.scd2_integrity_check(patient_history(spark, root), PATIENT_KEY)
 
 
+def payer_transition_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of every patient's payer coverage, from the coverage periods."""
+    return coverage_history(cleansed_table(spark, root, "payer_transitions"))
+
+
+PAYER_TRANSITION_HISTORY_SQL = r"""
+WITH cells AS (
+  SELECT DISTINCT coalesce(trim(patient), 'null') AS patient, coalesce(trim(memberid), 'null') AS memberid,
+         coalesce(trim(payer), 'null') AS payer, coalesce(trim(secondary_payer), 'null') AS secondary_payer,
+         coalesce(trim(plan_ownership), 'null') AS plan_ownership, coalesce(trim(owner_name), 'null') AS owner_name,
+         CASE WHEN regexp_full_match(trim(start_date), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+              THEN try_strptime(trim(start_date), '%Y-%m-%dT%H:%M:%SZ') END AS s,
+         CASE WHEN regexp_full_match(trim(end_date), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+              THEN try_strptime(trim(end_date), '%Y-%m-%dT%H:%M:%SZ') END AS e
+  FROM payer_transitions),
+periods AS (
+  SELECT *, least(e, lead(s) OVER (PARTITION BY patient ORDER BY s, e NULLS LAST, memberid, payer, secondary_payer,
+                                   plan_ownership, owner_name)) AS until
+  FROM cells WHERE s IS NOT NULL AND (e IS NULL OR e > s)),
+marked AS (
+  SELECT *, coalesce(lag(until) OVER w = s AND lag(memberid) OVER w = memberid AND lag(payer) OVER w = payer
+                     AND lag(secondary_payer) OVER w = secondary_payer AND lag(plan_ownership) OVER w = plan_ownership
+                     AND lag(owner_name) OVER w = owner_name, false) AS goes_on
+  FROM periods WHERE until IS NULL OR until > s WINDOW w AS (PARTITION BY patient ORDER BY s)),
+numbered AS (SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY patient ORDER BY s) AS version FROM marked)
+SELECT patient, memberid, payer, secondary_payer, plan_ownership, owner_name, min(s) AS effective_date,
+       CASE WHEN bool_or(until IS NULL) THEN TIMESTAMP '2300-01-01 00:00:00' ELSE max(until) END AS end_date,
+       bool_or(until IS NULL) AS is_current
+FROM numbered GROUP BY patient, version, memberid, payer, secondary_payer, plan_ownership, owner_name
+"""
+
+
 # Reference SQL (DuckDB dialect) over the stored ``patient_history``.
 
 CURRENT_PATIENT_VERSIONS_SQL = "SELECT * FROM patient_history WHERE is_current"

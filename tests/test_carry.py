@@ -10,6 +10,7 @@ from carestack.functions.temporal import END_OF_TIME, run_id_for
 from carestack.operators.carry import carry
 from carestack.operators.coverage import COVERAGE_VALUES, coverage_history
 from carestack.operators.prefix import lay_out
+from carestack.operators.star import VERSION_COLUMNS, observation_fact_as_of
 from carestack.plans.rebuild import rebuild_history
 from carestack.session import work_folder
 from carestack.sources.snapshots import mark_complete
@@ -108,3 +109,30 @@ def test_conflicting_rows_of_a_run_stop_the_rebuild(spark):
     root = write_runs(spark, [[("a", "X", 1.0), ("a", "Y", 1.0)]])
     with pytest.raises(PySparkException, match="two different rows"):
         rebuild_history(spark, root, f"{root}/rebuilt", "people", ["id"], START + DAY)
+
+
+def test_readings_find_the_version_of_their_time(spark):
+    rng = random.Random(11)
+    at = lambda day: None if day is None else START + DAY * day
+    versions, starts = [], {}
+    for i in range(12):
+        starts[f"p{i}"] = sorted(rng.sample(range(50), rng.randrange(1, 5)))
+        for start, end in zip(starts[f"p{i}"], [*starts[f"p{i}"][1:], rng.choice([60, 10**5])]):
+            versions.append((f"p{i}", at(start), at(end), *[f"{c} {start}" for c in VERSION_COLUMNS]))
+    readings = [(n, rng.choice(["p0"] * 9 + [f"p{i}" for i in range(14)]), at(rng.choice([None, *range(80)])),
+                 rng.choice(["e1", "e2", "gone", "null"])) for n in range(500)]
+    obs = spark.createDataFrame(readings, "observation_sk long, patient string, date timestamp, encounter string")
+    history = spark.createDataFrame(versions, "id string, effective_date timestamp, end_date timestamp, " + ", ".join(
+        f"{c} string" for c in VERSION_COLUMNS))
+    lookup = spark.createDataFrame([("e1", "p0", "d", "o"), ("e2", "p1", None, None), ("null", "p1", "d", "o")],
+                                   "encounters_id string, patient_name string, provider_id string, organization_id string")
+    got = {r.observation_id: r for r in observation_fact_as_of(obs, history, lookup, partitions=5).collect()}
+    assert got.keys() == {n for n, patient, *_ in readings if patient in starts}
+    for n, patient, date, encounter in readings:
+        if patient not in starts:
+            continue
+        valid = max((v for v in versions if v[0] == patient and date and v[1] <= date < v[2]), default=None)
+        row = got[n]
+        assert (utc(row.observed_at), utc(row.version_start)) == (date, valid and valid[1])
+        assert tuple(row[c] for c in VERSION_COLUMNS) == (valid[3:] if valid else (None,) * 6)
+        assert (row.encounter_id, row.provider_id) == {"e1": ("e1", "d"), "e2": ("e2", None)}.get(encounter, (None, None))

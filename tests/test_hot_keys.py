@@ -1,6 +1,7 @@
 """Sequence operators on a patient that holds most of the rows, split over
 several partitions, against brute-force Python."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -119,3 +120,43 @@ def test_exact_median_of_a_hot_code(spark, partitions):
         assert got == pytest.approx(want)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_pairs_of_a_hot_patient_spread_over_tasks(spark):
+    """One patient has half of all observations, and most pairs."""
+    from pyspark.sql import functions as F
+
+    from carestack.operators.star import pair_and_number
+
+    obs = spark.range(6000).select(F.col("id").alias("observation_id"), F.when(F.col("id") % 2 == 0, "hot").otherwise(
+        F.concat(F.lit("p"), F.col("id") % 300)).alias("patient_id"))
+    enc = spark.range(4000).select(F.col("id").cast("string").alias("encounters_id"), F.when(F.col("id") < 40, "hot").otherwise(
+        F.concat(F.lit("p"), F.col("id") % 300)).alias("patient_name"), F.lit("x").alias("provider_id"),
+        F.lit("y").alias("organization_id"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = pair_and_number(obs, enc).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sorted(r.fact_patient_id for r in rows) == list(range(1, len(rows) + 1))
+    assert sum(r.patient_id == "hot" for r in rows) == 3000 * 40
+    tasks = sorted(Counter(r.task for r in rows).values())
+    assert tasks[-1] <= 2 * tasks[len(tasks) // 2]
+    order = sorted(rows, key=lambda r: r.fact_patient_id)
+    assert [(r.observation_id, r.encounter_id or "") for r in order] == sorted(
+        (r.observation_id, r.encounter_id or "") for r in rows)
+
+
+def test_medians_of_a_missing_key(spark):
+    from carestack.operators.analytics import length_of_stay_by_class, observation_value_outliers
+
+    stays = [(str(i), f"2024-01-0{1 + i}T00:00:00Z", "2024-01-09T00:00:00Z", None if i % 2 else "inpatient") for i in range(6)]
+    df = spark.createDataFrame(stays, "id string, start string, stop string, encounterclass string")
+    got = {r.encounterclass: r.median_hours for r in length_of_stay_by_class(df).collect()}
+    assert got == {"inpatient": 24.0 * 6, None: 24.0 * 5}
+    rows = [("p", None, None, None, str(v), "numeric") for v in (1, 2, 3, 2, 1000)]
+    df = spark.createDataFrame(rows, "patient string, encounter string, date string, code string, value string, type string")
+    assert [r.value for r in observation_value_outliers(df).collect()] == [1000.0]

@@ -16,6 +16,7 @@ CASES = [
     (H.point_in_time_patients, H.POINT_IN_TIME_PATIENTS_SQL),
     (H.history_change_counts, H.HISTORY_CHANGE_COUNTS_SQL),
     (H.scd2_integrity_check, H.SCD2_INTEGRITY_CHECK_SQL),
+    (H.payer_transition_history, H.PAYER_TRANSITION_HISTORY_SQL),
     (C.strip_commas_encounters, C.STRIP_COMMAS_SQL),
     (C.fill_and_trim_patients, C.FILL_AND_TRIM_SQL),
     (C.parse_iso_timestamps_observations, C.PARSE_ISO_TIMESTAMPS_SQL),
