@@ -20,26 +20,37 @@ from carestack.operators.cleanse import strip_commas
 from carestack.plans.concurrency import run_side_by_side
 from carestack.sources import storage
 from carestack.sources.csv import csv_sink, raw_csv_scan
+from carestack.sources.csv_blocks import split_csv_scan
 from carestack.sources.snapshots import RunExistsError, is_complete, mark_complete, run_folder, \
     write_counted
 
 log = logging.getLogger(__name__)
 
+# Exports of more bytes than this are read by many tasks each.
+SPLIT_BYTES = 256 << 20
+
 STATUS_SCHEMA = "table_name string, rows bigint, status string"
 
 
 def discover_csv_files(spark: SparkSession, root: str) -> list[str]:
     """Paths of files ending in '.csv' (case-sensitive) at any depth,
     empty files included."""
-    return sorted(p for p, _ in storage.list_files_recursive(spark, root) if p.endswith(".csv"))
+    return sorted(export_sizes(spark, root))
+
+
+def export_sizes(spark: SparkSession, root: str) -> dict[str, int]:
+    """Bytes of every raw export below ``root``, by path."""
+    return {p: size for p, size in storage.list_files_recursive(spark, root) if p.endswith(".csv")}
 
 
 def ingest_raw_exports(spark: SparkSession, source_root: str, target_root: str,
-                       run_ts: datetime, multi_line: bool = True) -> DataFrame:
+                       run_ts: datetime, multi_line: bool = True,
+                       split_bytes: int = SPLIT_BYTES) -> DataFrame:
     run_id, run_path = run_folder(target_root, run_ts)
     if is_complete(spark, run_path):
         raise RunExistsError(f"stage-one run {run_id} is already complete")
-    files = discover_csv_files(spark, source_root)
+    sizes = export_sizes(spark, source_root)
+    files = sorted(sizes)
     base = {p: posixpath.basename(p)[: -len(".csv")] for p in files}
     clashes = {b for b, n in Counter(base.values()).items() if n > 1}
     def ingest_one(path: str) -> tuple[str, int, str]:
@@ -47,7 +58,8 @@ def ingest_raw_exports(spark: SparkSession, source_root: str, target_root: str,
         if name in clashes:
             return name, 0, "failed"
         try:
-            df = strip_commas(raw_csv_scan(spark, path, multi_line=multi_line))
+            split = multi_line and sizes[path] > split_bytes
+            df = strip_commas(split_csv_scan(spark, path) if split else raw_csv_scan(spark, path, multi_line=multi_line))
             if not df.columns:
                 raise ValueError(f"{path} has no header")
             rows = write_counted(df, lambda d: csv_sink(d, f"{run_path}/{name}"))

@@ -13,6 +13,7 @@ from carestack.plans.cleanse_run import cleanse_latest_snapshot
 from carestack.plans.ingest import ingest_raw_exports
 from carestack.plans.mart import build_star_mart
 from carestack.plans.publish import publish_latest_snapshot
+from carestack.sources import storage
 from carestack.sources.snapshots import is_complete, run_folder
 
 
@@ -29,16 +30,26 @@ class Zones:
     database: str
 
 
-def refresh_all_stages(spark: SparkSession, zones: Zones, run_ts: datetime) -> DataFrame:
+# Lists the exports of a stage-one run that could not be ingested.
+FAILED_FILES = "FAILED_EXPORTS"
+
+
+def refresh_all_stages(spark: SparkSession, zones: Zones, run_ts: datetime,
+                       without_failed: bool = False) -> DataFrame:
     """Ingest, cleanse, publish and build the mart; returns the fact as
     registered.  A stage that fails stops the refresh.  A rerun with the same
-    run time keeps the stages that are complete, and so goes on with the
-    files that could be ingested."""
-    if not is_complete(spark, run_folder(zones.stage1, run_ts)[1]):
+    run time keeps the stages that are complete.  It stops again while exports
+    of that run are missing, unless ``without_failed`` lets it go on with the
+    others."""
+    stage1 = run_folder(zones.stage1, run_ts)[1]
+    if not is_complete(spark, stage1):
         status = ingest_raw_exports(spark, zones.raw, zones.stage1, run_ts)
-        failed = status.where(F.col("status") != "ok").select("table_name").collect()
+        failed = [r.table_name for r in status.where(F.col("status") != "ok").select("table_name").collect()]
         if failed:
-            raise StageFailed(f"ingest failed for {[r.table_name for r in failed]}")
+            storage.write_text_file(spark, f"{stage1}/{FAILED_FILES}", "\n".join(failed), overwrite=True)
+    if not without_failed and storage.exists(spark, f"{stage1}/{FAILED_FILES}"):
+        names = [r.value for r in spark.read.text(f"{stage1}/{FAILED_FILES}").collect()]
+        raise StageFailed(f"ingest failed for {names}")
     if not is_complete(spark, run_folder(zones.stage2, run_ts)[1]):
         cleanse_latest_snapshot(spark, zones.stage1, zones.stage2, run_ts)
     publish_latest_snapshot(spark, zones.stage2, zones.database)
