@@ -134,7 +134,7 @@ def learning_segments(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
     if not counts:
         return known.select("lang", F.lit(b"").alias("segment")).limit(0)
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, docs_per_language / n))])
-    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    drawn = known.filter(F.xxhash64("doc_id") / 2.0**64 + 0.5 < shares[F.col("lang")])
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

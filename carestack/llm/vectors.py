@@ -38,8 +38,7 @@ BLOCK_SIZE = 4096
 @lru_cache(maxsize=8)
 def directions(size: int) -> np.ndarray:
     """Fixed orthogonal unit directions, as columns; at most ``size`` of them exist."""
-    drawn = np.random.default_rng(size).normal(size=(size, size))
-    return np.linalg.qr(drawn)[0][:, :DIRECTIONS]
+    return np.linalg.qr(np.random.default_rng(size).normal(size=(size, min(size, DIRECTIONS))))[0]
 
 
 @lru_cache(maxsize=8)
@@ -47,8 +46,11 @@ def windows(size: int, min_cosine: float) -> tuple[float, float, int]:
     """Half widths of the leading and the other windows, and the collisions a pair needs."""
     apart = math.sqrt(2 - 2 * min_cosine)
     spread = apart / math.sqrt(size)
-    drawn = np.random.default_rng(0).normal(size=(200_000, size)).astype(np.float32)
-    steps = drawn @ directions(size).astype(np.float32) * (apart / np.linalg.norm(drawn, axis=1))[:, None]
+    # Random steps are drawn along the directions only, and of the rest just its length.
+    random, along = np.random.default_rng(0), min(size, DIRECTIONS)
+    drawn = random.normal(size=(200_000, along))
+    rest = random.chisquare(size - along, len(drawn)) if size > along else 0
+    steps = drawn * (apart / np.sqrt((drawn**2).sum(1) + rest))[:, None]
     hits = np.sort((np.abs(steps) <= WINDOW * spread).sum(1))
     return min(apart, LEADING_WINDOW * spread), WINDOW * spread, int(hits[int(MAX_MISSES * len(hits))])
 
