@@ -2,7 +2,7 @@
 
 The mined part treats a URL as a set of tokens (the labels of its host and the
 words of its path).  FP-growth finds token sets that come with a verdict often
-enough; the rules it yields are filed under their rarest token, and a URL only
+enough; the rules it yields are filed under their rarest tokens, and a URL only
 meets the rules filed under tokens that it has.
 """
 
@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestack.session import checkpoint_root
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # (verdict, host, path): the host with all its subdomains, paths that begin so.
@@ -58,29 +60,49 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, words), lambda x: ~x.endswith(":"))))
 
 
+def _token_groups(labelled: DataFrame) -> DataFrame:
+    """``alike``: the tokens in groups, each of tokens that the same URLs have.
+
+    Tokens are alike if two hashes over the token sets that hold them agree.
+    """
+    kinds = labelled.select("tokens").distinct()
+    marks = kinds.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").alias("a"),
+                         F.xxhash64(F.lit("again"), "tokens").alias("b"))
+    marks = marks.groupBy("token").agg(F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"), F.count("*").alias("n"))
+    return marks.groupBy("a", "b", "n").agg(F.array_sort(F.collect_list("token")).alias("alike")).select("alike")
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_urls: int = MIN_URLS,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Mine ``(token, tokens, verdict, confidence, support)`` from ``(tokens, verdict)`` rows.
+    """Mine ``(token, needs, verdict, confidence, support)`` from ``(tokens, verdict)`` rows.
 
-    ``token`` is the rarest of a rule's tokens, under which it is filed.  Too
-    few labelled URLs give no rules.
+    Tokens that always occur together are one item, so a path that many URLs
+    share does not multiply the rules.  ``needs`` lists the items of a rule,
+    each with its tokens: a URL fits if it has a token of every item, which is
+    what separate rules for all choices of tokens would say.  A rule is filed
+    under each ``token`` of its rarest item.  Too few labelled URLs give no rules.
     """
     labelled = labelled.filter("tokens is not null and verdict is not null")
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
-    total = baskets.count()
+    checkpoint_root(labelled.sparkSession)
+    total = labelled.count()
     if total < min_urls:
         return labelled.sparkSession.createDataFrame(
-            [], "token string, tokens array<string>, verdict string, confidence double, support double")
+            [], "token string, needs array<array<string>>, verdict string, confidence double, support double")
+    groups = _token_groups(labelled).select(F.col("alike")[0].alias("item"), "alike").checkpoint()
+    kinds = labelled.select("tokens").distinct().select("tokens", F.explode("tokens").alias("item"))
+    kinds = kinds.join(groups.select("item"), "item").groupBy("tokens").agg(F.collect_list("item").alias("items")).checkpoint()
+    baskets = labelled.join(kinds, "tokens", "left").select(F.array_append(
+        F.coalesce("items", F.array().cast("array<string>")), F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_urls / total),
                      minConfidence=min_confidence).fit(baskets)
-    single = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    single = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
     rules = model.associationRules.filter(F.col("consequent")[0].startswith("verdict:")).select(
-        F.array_sort("antecedent").alias("tokens"),
+        F.array_sort("antecedent").alias("items"),
         F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"), "confidence", "support")
-    spread = rules.select("*", F.explode("tokens").alias("token")).join(single, "token")
-    filed = spread.groupBy("tokens", "verdict", "confidence", "support").agg(
-        F.min_by("token", F.struct("freq", "token")).alias("token"))
-    return filed.select("token", "tokens", "verdict", "confidence", "support")
+    spread = rules.select("*", F.explode("items").alias("item")).join(single.join(groups, "item"), "item")
+    filed = spread.groupBy("items", "verdict", "confidence", "support").agg(
+        F.array_sort(F.collect_list("alike")).alias("needs"), F.min_by("alike", F.struct("freq", "item")).alias("rarest"))
+    return filed.select(F.explode("rarest").alias("token"), "needs", "verdict", "confidence", "support")
 
 
 def judge_urls(urls: DataFrame, mined: DataFrame, curated: Sequence[tuple[str, str, str]] = CURATED,
@@ -89,23 +111,27 @@ def judge_urls(urls: DataFrame, mined: DataFrame, curated: Sequence[tuple[str, s
 
     A curated rule decides where one fits.  Elsewhere the mined rule of highest
     confidence decides (then of highest support, then by its tokens), and
-    ``default`` where none fits.  URLs with equal token sets are matched once.
+    ``default`` where none fits; ``mined_tokens`` are the URL's tokens that the
+    rule asks for.  URLs with equal token sets are matched once.
     A NULL URL or one without ``://`` has an empty host and path and gets
     ``default``; repeated rows are judged alike; an empty table stays empty.
     """
+    checkpoint_root(urls.sparkSession)
     parts = urls.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     parts = parts.withColumns({"fit": curated_rule(F.col("host"), F.col("path"), curated),
                                "tokens": url_tokens(F.col("host"), F.col("path"))})
     kinds = parts.filter("fit is null").select("tokens").distinct()
-    index = mined.withColumnRenamed("tokens", "needs")
-    met = kinds.select("tokens", F.explode("tokens").alias("token")).join(index, "token").filter(
-        F.size(F.array_except("needs", "tokens")) == 0)
+    met = kinds.select("tokens", F.explode("tokens").alias("token")).join(mined, "token").filter(
+        F.forall("needs", lambda alike: F.arrays_overlap(alike, F.col("tokens"))))
     best = met.groupBy("tokens").agg(F.max(F.struct("confidence", "support", "needs", "verdict")).alias("best"))
+    # Stored first, so that the join can split a token set that very many URLs have.
+    best = best.select("tokens", "best.confidence", F.col("best.verdict").alias("mined"), F.array_intersect(
+        "tokens", F.flatten("best.needs")).alias("mined_tokens")).checkpoint()
     return parts.join(best, "tokens", "left").select(
         "id", "host", "path", F.col("fit.rule").alias("rule"),
-        F.coalesce("fit.verdict", "best.verdict", F.lit(default)).alias("verdict"),
-        F.when(F.col("fit").isNull(), F.col("best.needs")).alias("mined_tokens"),
-        F.when(F.col("fit").isNull(), F.col("best.confidence")).alias("confidence"))
+        F.coalesce("fit.verdict", "mined", F.lit(default)).alias("verdict"),
+        F.when(F.col("fit").isNull(), F.col("mined_tokens")).alias("mined_tokens"),
+        F.when(F.col("fit").isNull(), F.col("confidence")).alias("confidence"))
 
 
 def labelled_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Pages, tokens and vectors: exact round trips and brute-force results, on rows made up here."""
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carestack.llm import bpe, url_rules, vectors, warc
@@ -70,14 +72,50 @@ def test_mined_rules_decide_where_no_curated_rule_fits(spark):
         return [f"host:{'ab'[i % 2]}", f"path:{'xy'[i // 2 % 2]}"], "block" if i % 4 == 0 else "allow"
     labelled = spark.createDataFrame([kind(i) for i in range(400)], "tokens array<string>, verdict string")
     mined = url_rules.mine_rules(labelled, min_confidence=0.9)
-    rules = {(tuple(r.tokens), r.verdict) for r in mined.collect()}
-    assert (("host:a", "path:x"), "block") in rules and (("host:a",), "block") not in rules
+    rules = {(tuple(map(tuple, r.needs)), r.verdict) for r in mined.collect()}
+    assert ((("host:a",), ("path:x",)), "block") in rules and ((("host:a",),), "block") not in rules
     urls = ["http://a.test/x/1", "http://b.test/x/1", "http://a.test/y/", "http://a.test/x/2"]
     df = spark.createDataFrame(list(enumerate(urls)), "id long, url string")
     found = {r.id: r.verdict for r in url_rules.judge_urls(df, mined, ()).collect()}
     assert found == {0: "block", 1: "allow", 2: "allow", 3: "block"}
 
 
+def test_mined_rules_equal_all_token_sets(spark):
+    """Random URLs, some of whose tokens only occur together, against every token set."""
+    rng = random.Random(5)
+    tokens = [f"path:{c}" for c in "abcde"]
+    rows = []
+    for _ in range(300):
+        own = {t for t in tokens if rng.random() < 0.5}
+        own |= {"path:twin", "path:triplet"} if "path:a" in own else set()
+        rows.append((sorted(own), rng.choice(["block", "block", "allow"] if "path:b" in own else ["allow", "block"])))
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.05, 1, 0.6)
+
+    rules = []
+    for size in range(1, 8):
+        for needs in itertools.combinations([*tokens, "path:twin", "path:triplet"], size):
+            fits = [v for own, v in rows if set(needs) <= set(own)]
+            for verdict in ("allow", "block"):
+                n = fits.count(verdict)
+                if n >= 0.05 * len(rows) and n >= 0.6 * len(fits):
+                    rules.append((n / len(fits), set(needs)))
+    paths = ["a/b", "twin/b/c", "triplet/d", "b/e", "c", "zz", "a/b/c/d/e/twin"]
+    df = spark.createDataFrame([(p, f"http://-/{p}") for p in paths], "id string, url string")
+    for r in url_rules.judge_urls(df, mined, ()).collect():
+        own = {f"path:{w}" for w in r.id.split("/")}
+        assert r.confidence == pytest.approx(max((c for c, needs in rules if needs <= own), default=None)), r.id
+
+
+def test_a_long_path_that_urls_share_gives_one_rule(spark):
+    words = "/".join(f"w{'x' * i}" for i in range(30))
+    urls = spark.createDataFrame([(i, f"http://h.test/{words}/{i}") for i in range(40)], "id long, url string")
+    tokens = url_rules.url_tokens(url_rules.url_host(F.col("url")), url_rules.url_path(F.col("url")))
+    mined = url_rules.mine_rules(urls.select(tokens.alias("tokens"), F.lit("block").alias("verdict")))
+    assert mined.select("needs").distinct().count() == 1
+    assert {r.verdict for r in url_rules.judge_urls(urls, mined, ()).collect()} == {"block"}
+    assert url_rules.judge_urls(urls.limit(0), mined).count() == 0
+
+
 def test_archives_round_trip(spark):
     big, other = "<p>é</p>" * 200, "z" * 1000
     pages = [(1, "http://a/1", big), (5, "http://a/\r\n5", big), (3, None, big), (4, "u", None), (6, "u", ""),
