@@ -11,6 +11,7 @@ forms, stands against what looks alike but fails their checks.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +31,13 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Loose forms: a masked or spaced at sign, and digits in groups.
 MASKED_EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}\s?(?:@|[(\[]at[)\]])\s?[\w-]{1,63}"
-                          r"(?:\s?(?:\.|[(\[]dot[)\]])\s?[\w-]{1,63}){1,4}")
+                          r"(?:\s?(?:\.|[(\[]dot[)\]])\s?[\w-]{1,63})+")
 NUMBER = re.compile(r"(?<![\w.+(-])\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){8,18}(?![\w-])")
 
 # Documents with a digit or an at sign that the trees learn from.
 TRAINING_DOCS = 3000
+# Characters before a span that count as its context, and spans that are scored at once.
+CONTEXT_SIZE, SCORED_SPANS = 30, 1 << 14
 MIN_PRECISION = 0.995
 CONTEXT = {
     "email": re.compile(r"e-?mail|mail|contact|write|@", re.I),
@@ -99,12 +102,10 @@ def candidates(text: str) -> list[Span]:
     return found
 
 
-def features(text: str, span: Span) -> list[float]:
-    """Format of a candidate and the text around it, as numbers."""
-    kind, start, end = span
-    found, digits = text[start:end], _digits(text[start:end])
+def features(kind: str, found: str, before: str) -> list[float]:
+    """Format of a candidate and the text before it, as numbers."""
+    digits = _digits(found)
     groups = re.findall("[0-9]+", found)
-    before = text[max(0, start - 30):start]
     return [KINDS.index(kind), len(digits), len(groups), max(map(len, groups), default=0), len(groups[0]) if groups else 0,
             found.count("("), found.count("."), found.count("/"), found.count("-"), found.count(" "),
             found.startswith("+"), "@" in found, passes_luhn(digits) if digits else 0,
@@ -112,6 +113,29 @@ def features(text: str, span: Span) -> list[float]:
             len(groups) == 4 and all(int(g) < 256 for g in groups), found[-1:].isalpha()]
 
 
+def _before(text: str, start: int) -> str:
+    return text[max(0, start - CONTEXT_SIZE):start]
+
+
+class Covered:
+    """Stretches of a text, to ask whether a span overlaps one of them."""
+
+    def __init__(self, spans: list[Span] = ()):
+        self.stretches: list[tuple[int, int]] = []
+        for _, start, end in sorted(spans, key=lambda s: s[1:]):
+            if self.stretches and start < self.stretches[-1][1]:
+                start, end = self.stretches[-1][0], max(end, self.stretches.pop()[1])
+            self.stretches.append((start, end))
+
+    def meets(self, span: Span) -> bool:
+        at = bisect_left(self.stretches, (span[2],))
+        return at > 0 and self.stretches[at - 1][1] > span[1]
+
+    def add(self, span: Span) -> None:
+        """Add a span that overlaps none so far."""
+        insort(self.stretches, span[1:])
+
+
 def rewritten(found: str, kind: str) -> list[str]:
     """Other forms in which people write the same thing."""
     if kind == "email":
@@ -128,24 +152,23 @@ def rewritten(found: str, kind: str) -> list[str]:
 def examples(text: str) -> Iterator[tuple[list[float], bool]]:
     """Learning rows from one text: accepted spans and their other forms against what fails the checks."""
     base = base_spans(text)
-    for kind, start, end in base:
+    covered, of_kind = Covered(base), {kind: Covered([s for s in base if s[0] == kind]) for kind in KINDS}
+    loose = candidates(text)
+    for (kind, start, end), right in [*((s, True) for s in base), *((s, False) for s in loose if not covered.meets(s))]:
         for form in {text[start:end], *rewritten(text[start:end], kind)}:
-            yield features(text[:start] + form + text[end:], (kind, start, start + len(form))), True
-    for kind, start, end in candidates(text):
-        if not any(s < end and start < e for _, s, e in base):
-            for form in {text[start:end], *rewritten(text[start:end], kind)}:
-                yield features(text[:start] + form + text[end:], (kind, start, start + len(form))), False
-        elif not any(k == kind and s < end and start < e for k, s, e in base):
-            yield features(text, (kind, start, end)), False
+            yield features(kind, form, _before(text, start)), right
+    for kind, start, end in loose:
+        if covered.meets((kind, start, end)) and not of_kind[kind].meets((kind, start, end)):
+            yield features(kind, text[start:end], _before(text, start)), False
 
 
 class SpanModel:
     """Boosted trees with a threshold for each kind of personal data."""
 
     def __init__(self, x: np.ndarray, y: np.ndarray):
-        made_up = [(f"x {number} x", (kind, 2, 2 + len(number))) for number in ORDINARY for kind in KINDS[1:]]
-        extra = np.array([features(*m) for m in made_up], float)
-        held = np.arange(len(y)) % 3 == 0
+        extra = np.array([features(kind, number, "x ") for number in ORDINARY for kind in KINDS[1:]], float)
+        # Equal rows stay together, so that none is both learned and held out.
+        held = np.unique(x, axis=0, return_inverse=True)[1].reshape(-1) % 3 == 0
         self.trees = BoostedTrees().fit(np.concatenate([x[~held], *[extra] * 5]),
                                         np.concatenate([y[~held], np.zeros(5 * len(extra))]))
         self.thresholds = np.full(len(KINDS), np.inf)
@@ -162,20 +185,24 @@ class SpanModel:
 
     def accepted(self, text: str, spans: list[Span]) -> list[Span]:
         """The spans above the threshold of their kind; where they overlap, the most likely one."""
-        if not spans:
-            return []
-        x = np.array([features(text, s) for s in spans], float)
-        chance = self.trees.chances(x)
-        taken: list[Span] = []
-        for i in np.argsort(-chance, kind="stable"):
-            kind, start, end = spans[i]
-            if chance[i] >= self.thresholds[int(x[i, 0])] and not any(s < end and start < e for _, s, e in taken):
+        scored = []
+        for i in range(0, len(spans), SCORED_SPANS):
+            part = spans[i:i + SCORED_SPANS]
+            x = np.array([features(kind, text[start:end], _before(text, start)) for kind, start, end in part], float)
+            chance = self.trees.chances(x)
+            enough = np.flatnonzero(chance >= self.thresholds[x[:, 0].astype(int)])
+            scored += [(-chance[j], i + j) for j in enough]
+        taken, covered = [], Covered()
+        for _, i in sorted(scored):
+            if not covered.meets(spans[i]):
+                covered.add(spans[i])
                 taken.append(spans[i])
         return taken
 
 
 def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> SpanModel | None:
     """Learn from up to ``training_docs`` documents that hold a digit or an at sign, drawn by hash.
+    Rows equal in id and text count once.
 
     None if they hold no accepted span or nothing that fails the checks.
     """
@@ -184,8 +211,9 @@ def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> SpanModel | No
             rows = [(x, y) for text in frame["text"] for x, y in examples(text)]
             yield pd.DataFrame(rows, columns=["x", "y"])
 
-    drawn = docs.select("doc_id").filter(docs["text"].rlike("[0-9@]")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
-    texts = docs.select("doc_id", "text").join(drawn.distinct(), "doc_id", "left_semi")
+    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
+    drawn = keyed.filter(F.col("text").rlike("[0-9@]")).select("key").orderBy("key").limit(training_docs)
+    texts = keyed.join(drawn.distinct(), "key", "left_semi").dropDuplicates(["key"])
     rows = texts.select("text").mapInPandas(learn, "x array<double>, y boolean").toPandas()
     if rows["y"].nunique() < 2:
         return None
@@ -205,7 +233,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None, text: str = "te
         out = []
         for t in texts:
             base = base_spans(t) if t else []
-            loose = [c for c in (candidates(t) if t and model else []) if not any(s < c[2] and c[1] < e for _, s, e in base)]
+            covered = Covered(base)
+            loose = [c for c in (candidates(t) if t and model else []) if not covered.meets(c)]
             added = model.accepted(t, loose) if loose else []
             spans = [(*s, True) for s in base] + [(*s, False) for s in added]
             out.append([dict(zip(("kind", "start", "end", "base"), s))
