@@ -101,9 +101,11 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
     plan = plan.join(limits, _same(F.col("source"), F.col("s")), "left").select(
         F.col("source").alias("s"), "source_size", "target", "whole",
         F.coalesce("threshold", F.lit(0)).alias("threshold"))
-    return hashed.join(plan, _same(F.col("source"), F.col("s"))).select(
+    # Stored first, so that the join can split a source that holds many documents.
+    copies = F.col("whole") + (second < F.col("threshold")).cast("int")
+    return hashed.join(plan.checkpoint(), _same(F.col("source"), F.col("s"))).select(
         "doc_id", "source", "size", "source_size", "target",
-        (F.col("whole") + (second < F.col("threshold")).cast("int")).cast("int").alias("copies"))
+        F.least(copies, F.lit(max_repeats)).cast("int").alias("copies"))
 
 
 def stored_sizes(docs: DataFrame) -> DataFrame:

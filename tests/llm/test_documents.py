@@ -190,7 +190,7 @@ def test_texts_without_an_id_of_their_own_keep_their_lines(spark):
 
 
 def test_mix_meets_targets_and_repeats(spark):
-    rows = [(i, 1 + i % 50, ("b", "a", "c", None)[min(3, i % 10)] if i % 10 < 4 else "a") for i in range(4000)]
+    rows = [(i, i % 50, ("b", "a", "c", None)[min(3, i % 10)] if i % 10 < 4 else "a") for i in range(4000)]
     df = spark.createDataFrame(rows, "doc_id long, size long, source string")
     mixed = mixing.mix_sources(df).collect()
     assert sorted((r.doc_id, r.copies) for r in mixed) == sorted((r.doc_id, r.copies) for r in mixing.mix_sources(df).collect())
@@ -249,6 +249,15 @@ def test_base_spans_equal_plain_patterns():
     assert pii.base_spans(PERSONAL[-1]) == []
 
 
+def test_overlaps_equal_a_comparison_of_all_spans():
+    rng = random.Random(8)
+    span = lambda: ("ip", start := rng.randrange(200), start + rng.randrange(1, 12))
+    for _ in range(50):
+        some, others = [span() for _ in range(rng.randrange(12))], [span() for _ in range(40)]
+        covered = pii.Covered(some)
+        assert [covered.meets(o) for o in others] == [any(s < o[2] and o[1] < e for _, s, e in some) for o in others]
+
+
 def test_trees_add_spans_and_keep_base(spark):
     rng = random.Random(3)
     number = lambda n: "".join(str(rng.randrange(10)) for _ in range(n))
@@ -262,6 +271,7 @@ def test_trees_add_spans_and_keep_base(spark):
             assert s.base or not any(a < s.end and s.start < b for _, a, b in base)
     clean = spark.createDataFrame([(1, "On 2021-03-04 we sold 1,200 books, ISBN 978-3-16-148410-0.")], "doc_id long, text string")
     assert pii.find_personal_data(clean, model).first().spans == []
+    assert pii.find_personal_data(clean.limit(0), model).count() == 0 and pii.train(clean.limit(0)) is None
 
 
 def test_language_gradient_and_held_out_accuracy(spark):
