@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestack.functions.temporal import END_OF_TIME, ts_literal
+from carestack.functions.temporal import END_OF_TIME, iso_instant, ts_literal
+from carestack.functions.text import NULL_TOKEN, trim_spaces
 from carestack.operators.carry import carry
 from carestack.operators.prefix import lay_out
 
@@ -53,3 +54,33 @@ def coverage_history(periods: DataFrame, key: str = "patient", start: str = "sta
     return versions.select(key, *values, "effective_date",
                            F.coalesce("__until", ts_literal(END_OF_TIME)).alias("end_date"),
                            F.col("__until").isNull().alias("is_current"))
+
+
+def encounter_coverage_check(encounters: DataFrame, coverage: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Compare each encounter's billed payer with the coverage at its start.
+
+    ``encounters`` is a raw export and ``coverage`` comes from
+    ``coverage_history``.  One row per encounter id, with ``status``:
+    ``undated`` without a start, ``uncovered`` without a coverage then,
+    ``unbilled`` without a payer, ``primary`` or ``secondary`` by the payer of
+    the coverage that was billed, and ``mismatch`` for any other.
+    """
+    billed = encounters.select("id", "patient", "payer", "payer_coverage", "start").dropDuplicates(["id"]).select(
+        trim_spaces(F.col("patient")).alias("__patient"), iso_instant(F.col("start")).alias("__at"), F.lit(1).alias("__kind"),
+        F.col("id").alias("encounter_id"), "patient", "payer", "payer_coverage")
+    covered = coverage.where(F.col("patient") != NULL_TOKEN).select(
+        F.col("patient").alias("__patient"), F.col("effective_date").alias("__at"), F.lit(0).alias("__kind"),
+        F.struct("end_date", "memberid", "payer", "secondary_payer").alias("__coverage"))
+    # In time order, the last coverage that began by the start of an encounter is the one that may hold.
+    timeline = lay_out(billed.unionByName(covered, allowMissingColumns=True),
+                       ["__patient", "__at", "__kind", "encounter_id"], partitions)
+    seen = carry(timeline, ["__patient"], ["__coverage"], "__last", where=F.col("__kind") == 0).where("__kind = 1")
+    seen = seen.withColumn("__valid", F.when(F.col("__at") < F.col("__last.__coverage.end_date"), F.col("__last.__coverage")))
+
+    payer = trim_spaces(F.col("payer"))
+    is_payer = lambda c: (payer == F.col(f"__valid.{c}")) & (payer != NULL_TOKEN)
+    status = (F.when(F.col("__at").isNull(), "undated").when(F.col("__valid").isNull(), "uncovered")
+              .when(payer.isNull(), "unbilled").when(is_payer("payer"), "primary")
+              .when(is_payer("secondary_payer"), "secondary").otherwise("mismatch"))
+    return seen.select("encounter_id", "patient", "payer", "payer_coverage", F.col("__valid.payer").alias("covering_payer"),
+                       F.col("__valid.memberid").alias("memberid"), status.alias("status"))

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carestack.operators import scd2
-from carestack.operators.coverage import coverage_history
+from carestack.operators.coverage import coverage_history, encounter_coverage_check as coverage_check
 from carestack.plans.cleanse_jobs import cleansed_table, patient_batch
 from carestack.session import DEFAULT_RUN_TS, UTC, ensure_utc
 from carestack.tables import read_table
@@ -77,6 +77,11 @@ def payer_transition_history(spark: SparkSession, root: str) -> DataFrame:
     return coverage_history(cleansed_table(spark, root, "payer_transitions"))
 
 
+def encounter_coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each encounter was billed to a payer that covered its patient then."""
+    return coverage_check(read_table(spark, root, "encounters"), payer_transition_history(spark, root))
+
+
 PAYER_TRANSITION_HISTORY_SQL = r"""
 WITH cells AS (
   SELECT DISTINCT coalesce(trim(patient), 'null') AS patient, coalesce(trim(memberid), 'null') AS memberid,
@@ -103,6 +108,21 @@ SELECT patient, memberid, payer, secondary_payer, plan_ownership, owner_name, mi
 FROM numbered GROUP BY patient, version, memberid, payer, secondary_payer, plan_ownership, owner_name
 """
 
+ENCOUNTER_COVERAGE_CHECK_SQL = rf"""
+WITH coverage AS ({PAYER_TRANSITION_HISTORY_SQL}),
+billed AS (
+  SELECT DISTINCT id AS encounter_id, patient, payer, payer_coverage,
+         CASE WHEN regexp_full_match(trim(start), '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}Z')
+              THEN try_strptime(trim(start), '%Y-%m-%dT%H:%M:%SZ') END AS at
+  FROM encounters)
+SELECT b.encounter_id, b.patient, b.payer, b.payer_coverage, c.payer AS covering_payer, c.memberid,
+       CASE WHEN b.at IS NULL THEN 'undated' WHEN c.patient IS NULL THEN 'uncovered' WHEN b.payer IS NULL THEN 'unbilled'
+            WHEN trim(b.payer) = nullif(c.payer, 'null') THEN 'primary'
+            WHEN trim(b.payer) = nullif(c.secondary_payer, 'null') THEN 'secondary' ELSE 'mismatch' END AS status
+FROM billed b LEFT JOIN coverage c
+  ON c.patient = trim(b.patient) AND c.patient <> 'null' AND c.effective_date <= b.at AND b.at < c.end_date
+"""
+
 
 # Reference SQL (DuckDB dialect) over the stored ``patient_history``.
 

@@ -17,6 +17,7 @@ CASES = [
     (H.history_change_counts, H.HISTORY_CHANGE_COUNTS_SQL),
     (H.scd2_integrity_check, H.SCD2_INTEGRITY_CHECK_SQL),
     (H.payer_transition_history, H.PAYER_TRANSITION_HISTORY_SQL),
+    (H.encounter_coverage_check, H.ENCOUNTER_COVERAGE_CHECK_SQL),
     (C.strip_commas_encounters, C.STRIP_COMMAS_SQL),
     (C.fill_and_trim_patients, C.FILL_AND_TRIM_SQL),
     (C.parse_iso_timestamps_observations, C.PARSE_ISO_TIMESTAMPS_SQL),
