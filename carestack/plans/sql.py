@@ -9,15 +9,25 @@ from carestack.plans.mart import fact_from_dimensions, stored_dimensions
 from carestack.session import DEFAULT_RUN_TS
 
 # A dashboard question: per organization and year of reading, the fact rows,
-# distinct observations and distinct patients behind them.
+# distinct observations and distinct patients behind them.  Observation keys
+# ascend with the date, so each year is one range of keys and the fact need not
+# be dealt out by observation; it moves once, to count within each patient.
 ORG_YEAR_ACTIVITY_SQL = """
-SELECT f.organization_id, year(o.date) AS year,
-       count(*) AS fact_rows,
-       count(DISTINCT f.observation_id) AS observations,
-       count(DISTINCT f.patient_id) AS patients
-FROM fact_patient_e f
-JOIN dim_observations o ON o.observation_sk = f.observation_id
-GROUP BY f.organization_id, year(o.date)
+WITH years AS (
+  SELECT year(date) AS year, min(observation_sk) AS first_key, max(observation_sk) AS last_key
+  FROM dim_observations GROUP BY year(date)),
+activity AS (
+  SELECT /*+ REPARTITION(organization_id, patient_id) */ organization_id, patient_id, observation_id
+  FROM fact_patient_e),
+per_patient AS (
+  SELECT /*+ BROADCAST(y) */ a.organization_id, a.patient_id, y.year,
+         count(*) AS fact_rows, count(DISTINCT a.observation_id) AS observations
+  FROM activity a JOIN years y ON a.observation_id BETWEEN y.first_key AND y.last_key
+  GROUP BY a.organization_id, a.patient_id, y.year)
+SELECT organization_id, year, sum(fact_rows) AS fact_rows,
+       sum(observations) AS observations, count(patient_id) AS patients
+FROM per_patient
+GROUP BY organization_id, year
 """
 
 

@@ -16,7 +16,7 @@ from carestack.operators.model import encounter_cost_model
 from carestack.plans.cleanse_run import cleanse_latest_snapshot
 from carestack.plans.ingest import ingest_raw_exports
 from carestack.plans.refresh import StageFailed, Zones, refresh_all_stages
-from carestack.plans.sql import mart_sql_over_exports
+from carestack.plans.sql import ORG_YEAR_ACTIVITY_SQL, mart_sql, mart_sql_over_exports
 from carestack.sources import storage
 from carestack.sources.csv import csv_sink
 from carestack.sources.snapshots import mark_complete
@@ -157,3 +157,21 @@ def test_mart_query_leaves_no_views(spark, sf0001):
     assert not [t.name for t in spark.catalog.listTables() if t.isTemporary]
     total = answer.agg(F.sum("fact_rows"), F.min(F.col("fact_rows") - F.col("observations"))).first()
     assert total[0] > 0 and total[1] >= 0
+
+
+def test_activity_counts_each_fact_row_once(spark, capsys):
+    """One distinct count is left, so no row of the fact is repeated for a second one."""
+    dates = [None, "2023-05-01", "2023-06-01", "2024-01-01"]
+    spark.createDataFrame(list(enumerate(dates, 1)), "observation_sk long, d string").selectExpr(
+        "observation_sk", "to_timestamp(d) AS date").createOrReplaceTempView("dim_observations")
+    spark.createDataFrame([(1, "p", "x"), (2, "p", "x"), (2, "p", "x"), (2, "p", "y"), (3, "q", "x"), (3, "q", None), (4, "q", "x")],
+                          "observation_id long, patient_id string, organization_id string").createOrReplaceTempView("fact_patient_e")
+    try:
+        answer = mart_sql(spark, ORG_YEAR_ACTIVITY_SQL)
+        assert {tuple(r) for r in answer.collect()} == {("x", None, 1, 1, 1), ("x", 2023, 3, 2, 2), ("y", 2023, 1, 1, 1),
+                                                        (None, 2023, 1, 1, 1), ("x", 2024, 1, 1, 1)}
+        answer.explain()
+        assert "Expand" not in capsys.readouterr().out
+    finally:
+        spark.catalog.dropTempView("dim_observations")
+        spark.catalog.dropTempView("fact_patient_e")
