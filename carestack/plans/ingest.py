@@ -20,15 +20,12 @@ from carestack.operators.cleanse import strip_commas
 from carestack.plans.concurrency import run_side_by_side
 from carestack.sources import storage
 from carestack.sources.csv import csv_sink, raw_csv_scan
-from carestack.sources.csv_blocks import split_csv_scan
+from carestack.sources.csv_blocks import SPLIT_BYTES, split_csv_scan
 from carestack.sources.snapshots import RunExistsError, is_complete, mark_complete, run_folder, \
     write_counted
 
 log = logging.getLogger(__name__)
 
-# Exports of more bytes than this are read by many tasks each.
-SPLIT_BYTES = 256 << 20
-
 STATUS_SCHEMA = "table_name string, rows bigint, status string"
 
 

@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carestack.sources import storage
 from carestack.sources.csv import raw_csv_scan
 
+# Exports of more bytes than this are read by many tasks each.
+SPLIT_BYTES = 256 << 20
+
 # What a piece of text is: a whole record, a part of one that crosses the end or start of a block, or the header.
 _WHOLE, _BEGUN, _CONTINUED, _HEADER = range(4)
 
@@ -100,3 +104,18 @@ def split_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     text = F.when(F.col("record").endswith("\r"), returns).otherwise(F.col("record"))
     parsed = F.from_csv(text, schema, {"escape": '"', "multiLine": "true"})
     return csv_records(spark, path).where(text != "").select(parsed.alias("row")).select("row.*")
+
+
+def export_scan(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The rows of ``raw_csv_scan`` for one headered file or a folder of files
+    with one header.  Files of more than ``split_bytes`` are read by blocks."""
+    large = [p for p, size in storage.list_files_recursive(spark, path) if size > split_bytes and p.endswith(".csv")]
+    if not large:
+        return raw_csv_scan(spark, path)
+    # Blocks need plain text; all other files, compressed ones included, are read whole.
+    small = [p for p, size in storage.list_files_recursive(spark, path)
+             if size and p not in large and not p.rsplit("/", 1)[1].startswith(("_", "."))]
+    out = raw_csv_scan(spark, small) if small else split_csv_scan(spark, large.pop())
+    for p in large:
+        out = out.unionByName(split_csv_scan(spark, p))
+    return out

@@ -1,12 +1,13 @@
 """Exports read by many tasks, and lines of very many quotes or commas."""
 
 import random
+import tempfile
 
 import pytest
 
 from carestack.plans.ingest import ingest_raw_exports
 from carestack.sources.csv import raw_csv_scan, repair_malformed_rows
-from carestack.sources.csv_blocks import split_csv_scan
+from carestack.sources.csv_blocks import export_scan, split_csv_scan
 from tests.test_carry import START
 
 
@@ -54,3 +55,19 @@ def test_long_ragged_lines(spark, tmp_path):
     (tmp_path / "long.csv").write_text("\n".join(lines) + "\n")
     got = {r.id: (r.status, r.v) for r in repair_malformed_rows(spark, str(tmp_path / "long.csv")).collect()}
     assert got == {"1": ("valid", '"' * (n // 2)), "2": ("repaired", "x"), "3": ("flagged", "y"), "4": ("valid", "a,b")}
+
+
+def test_large_files_of_an_export_are_read_by_blocks(spark):
+    """A folder with a long and a short file gives the rows of both, and no task reads the long file whole."""
+    folder = tempfile.mkdtemp(prefix="export-")
+    for name, rows in (("long.csv", range(2000)), ("short.csv", range(2000, 2003))):
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("n,note\n" + "".join(f'{n},"a, b\nc"\n' for n in rows))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = export_scan(spark, folder, split_bytes=5000)
+        assert sorted((int(r.n), r.note) for r in found.collect()) == [(n, "a, b\nc") for n in range(2003)]
+        assert found.rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
