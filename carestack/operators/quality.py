@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from carestack.functions.temporal import iso_instant, loose_timestamp
 from carestack.functions.text import fill_and_trim_text, trim_spaces
 from carestack.operators.cleanse import pattern_profile
+from carestack.operators.repeats import count_copies
 from carestack.tables import TABLES
 
 # Blank text: empty, or only spaces, tabs and line breaks.
@@ -89,7 +90,7 @@ def duplicate_row_report_table(name: str, df: DataFrame, key: str | None) -> Dat
     """rows, distinct rows, repeats and keys carried by two or more distinct
     rows, in one chain: distinct rows with their copy counts, then (for a
     keyed table) per key, then totals."""
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    distinct = count_copies(df, "__copies")
     if key:
         per_key = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("__versions"),
                                             F.sum("__copies").alias("__copies"))
