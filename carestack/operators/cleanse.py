@@ -29,6 +29,7 @@ from carestack.functions.text import (
     trim_spaces,
 )
 from carestack.operators.keys import number_rows
+from carestack.operators.repeats import distinct_rows
 from carestack.tables import AUDIT_COLUMNS, CleanseSpec, TableSpec
 
 
@@ -283,7 +284,7 @@ def drop_redundant_columns(df: DataFrame, names: Iterable[str] = (),
 def dedupe_records(df: DataFrame) -> DataFrame:
     """Trim every string, then keep one row per distinct row (NULL equals
     NULL, text compared exactly).  Applying it twice changes nothing."""
-    return trim_strings(df).dropDuplicates()
+    return distinct_rows(trim_strings(df))
 
 
 def standardize_types(df: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from carestack.operators.cleanse import dedupe_records
 from carestack.operators.quality import duplicate_row_report_table
 from carestack.operators.repeats import count_copies
 
@@ -26,7 +27,8 @@ def test_rows_without_text_or_with_nested_values(spark):
 
 
 @pytest.mark.parametrize("job", [
-    lambda spark, df: duplicate_row_report_table("readings", df, None)], ids=["report"])
+    lambda spark, df: dedupe_records(df),
+    lambda spark, df: duplicate_row_report_table("readings", df, None)], ids=["dedupe", "report"])
 def test_reading_tasks_do_not_hold_the_different_rows(spark, tmp_path, job):
     readings(spark).write.parquet(f"{tmp_path}/rows")
     plan = job(spark, spark.read.parquet(f"{tmp_path}/rows"))._jdf.queryExecution().executedPlan().toString()
