@@ -71,3 +71,12 @@ def test_large_files_of_an_export_are_read_by_blocks(spark):
         assert found.rdd.getNumPartitions() > 3
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_an_export_cut_into_parts_keeps_its_line_numbers(spark, tmp_path):
+    # The second part is the largest, so tasks take it first.
+    lines = ["id,v"] + [f"{i},{'x' * (i % 50)}" for i in range(1, 401)]
+    for name, part in (("part-0", lines[:5]), ("part-1", lines[5:390]), ("part-2", lines[390:])):
+        (tmp_path / name).write_text("\n".join(part) + "\n")
+    got = repair_malformed_rows(spark, str(tmp_path)).collect()
+    assert sorted((r.line_no, r.id) for r in got) == [(i, str(i)) for i in range(1, 401)]
