@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestack.functions.temporal import iso_instant, loose_timestamp
+from carestack.operators.repeats import distinct_rows
 
 MAX_AGE, MAX_SHIFT_DAYS = 90, 365
 _BLOCK = 64
@@ -90,6 +91,6 @@ def released_events(events: DataFrame, names: Pseudonyms, times: dict[str, bool]
     """
     patient = F.col("patient")
     read = lambda c, moment: (iso_instant if moment else loose_timestamp)(F.col(c))
-    return events.distinct().select(
+    return distinct_rows(events).select(
         names.key(F.col("encounter")).alias("encounter_key"), names.key(patient).alias("person_key"),
         *[names.moved(read(c, moment), patient).alias(c) for c, moment in times.items()], *kept)
