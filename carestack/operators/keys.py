@@ -18,10 +18,12 @@ recompute the sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestack.operators.packing import pack_texts, packable, unpack_texts
 from carestack.session import store_rows
 
 _TAG = "__row_tag"
@@ -63,11 +65,27 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str,
     first column.  Equal to ``row_number().over(Window.orderBy(...))``
     except that ties between rows equal in all order columns may fall either
     way."""
-    cols = _as_columns(order_by)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # A random last key lets a long run of rows equal in every order column
-    # spread over several partitions; such rows may be numbered in any order.
-    spread = [*cols, F.rand(17)]
-    ordered = df.repartitionByRange(n, *spread).sortWithinPartitions(*spread)
-    return _number_tagged(store_rows(ordered.withColumn(_TAG, F.monotonically_increasing_id()), "numbered"), name, start)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed, cols, joined = _packed_order(df, order_by)
+    # The place in the input as last key lets a long run of rows equal in every
+    # order column spread over several partitions; such rows may be numbered in any order.
+    ordered = packed.repartitionByRange(n, *cols, F.monotonically_increasing_id()).sortWithinPartitions(*cols)
+    for key, columns in joined.items():
+        ordered = unpack_texts(ordered, columns, key)
+    ordered = ordered.select(*df.columns, F.monotonically_increasing_id().alias(_TAG))
+    return _number_tagged(store_rows(ordered, "numbered"), name, start)
+
+
+def _packed_order(df: DataFrame, order_by: Sequence[str | Column]) -> tuple[DataFrame, list[Column], dict[str, list[str]]]:
+    """Neighbouring text columns of the order joined to one each: the rows, the
+    columns that give the same order, and what was joined."""
+    if not all(isinstance(c, str) for c in order_by):
+        return df, _as_columns(order_by), {}
+    texts, cols, joined = set(packable(df)), [], {}
+    for is_text, run in groupby(order_by, texts.__contains__):
+        run = list(run)
+        if is_text and len(run) > 1:
+            key = f"__order{len(joined)}"
+            df, joined[key], run = pack_texts(df, run, key), run, [key]
+        cols += run
+    return df, _as_columns(cols), joined
