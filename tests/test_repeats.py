@@ -7,7 +7,7 @@ import pytest
 from carestack.operators.cleanse import collapse_repeats, dedupe_records
 from carestack.operators.quality import duplicate_row_report_table
 from carestack.operators.release import Pseudonyms, released_events
-from carestack.operators.repeats import count_copies
+from carestack.operators.repeats import count_copies, distinct_rows
 from carestack.operators.scd2 import BatchKeyError, check_batch_keys
 
 
@@ -56,3 +56,11 @@ def test_a_value_in_another_column_is_a_conflict(spark):
     check_batch_keys(rows.where("id = 'b'"), ["id"])
     with pytest.raises(BatchKeyError):
         check_batch_keys(rows, ["id"])
+
+
+def test_rows_are_dealt_out_with_their_texts_joined(spark, tmp_path):
+    spark.createDataFrame([("a", "x"), ("a", None), ("a", "x")], "id string, name string").write.parquet(f"{tmp_path}/rows")
+    collapsed = distinct_rows(spark.read.parquet(f"{tmp_path}/rows"))
+    assert sorted(collapsed.collect(), key=str) == [("a", "x"), ("a", None)]
+    plan = collapsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Exchange hashpartitioning(", 1)[1].split(")")[0].count("#") == 1
