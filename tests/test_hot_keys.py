@@ -150,6 +150,26 @@ def test_pairs_of_a_hot_patient_spread_over_tasks(spark):
         (r.observation_id, r.encounter_id or "") for r in rows)
 
 
+def test_pairs_of_a_patient_follow_one_another(spark):
+    """Stored in this order, the pairs take a fraction of the room."""
+    from pyspark.sql import functions as F
+
+    from carestack.operators.star import pair_and_number
+
+    obs = spark.range(600).select(F.col("id").alias("observation_id"), F.when(F.col("id") < 590, F.concat(
+        F.lit("p"), F.col("id") % 50)).alias("patient_id"))
+    enc = spark.range(120).select(F.col("id").cast("string").alias("encounters_id"), F.concat(
+        F.lit("p"), F.col("id") % 40).alias("patient_name"), F.lit("x").alias("provider_id"), F.lit("y").alias("organization_id"))
+    rows = pair_and_number(obs, enc).select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.fact_patient_id for r in rows) == list(range(1, len(rows) + 1))
+    assert Counter((r.observation_id, r.patient_id) for r in rows) == {
+        (n, f"p{n % 50}" if n < 590 else None): 3 if n < 590 and n % 50 < 40 else 1 for n in range(600)}
+    met = [(r.task, r.patient_id) for r in rows if r.encounter_id]
+    runs = 1 + sum(a != b for a, b in zip(met, met[1:]))
+    # A patient may be split into parts, here of about 14 pairs.
+    assert runs <= 200
+
+
 def test_medians_of_a_missing_key(spark):
     from carestack.operators.analytics import length_of_stay_by_class, observation_value_outliers
 
