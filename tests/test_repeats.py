@@ -64,3 +64,18 @@ def test_rows_are_dealt_out_with_their_texts_joined(spark, tmp_path):
     assert sorted(collapsed.collect(), key=str) == [("a", "x"), ("a", None)]
     plan = collapsed._jdf.queryExecution().executedPlan().toString()
     assert plan.split("Exchange hashpartitioning(", 1)[1].split(")")[0].count("#") == 1
+
+
+def test_encounters_move_for_the_distinct_only_if_some_are_equal(spark):
+    from datetime import datetime, timezone
+
+    from carestack.operators.star import DIM_ENCOUNTERS, dim_encounters, dim_encounters_of_stored
+
+    run_ts = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    schema = ", ".join(f"{c} string" for c, _ in DIM_ENCOUNTERS)
+    rows = [("a", "p", None, "x", "d", "1", "t", None), ("a", "p", "x", None, "d", "1", "t", None)]
+    for given, moved in ((rows, False), (rows + rows[:1], True)):
+        df = spark.createDataFrame(given, schema)
+        dim = dim_encounters_of_stored(df, run_ts)
+        assert sorted(map(str, dim.collect())) == sorted(map(str, dim_encounters(df, run_ts).collect()))
+        assert ("Exchange" in dim._jdf.queryExecution().executedPlan().toString()) == moved
